@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -34,15 +35,21 @@ def configure_streaming(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by the session's checkpoint directory."""
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder named by the session's checkpoint directory.
+
+    A cluster must name one (``spark.checkpoint.dir``); a session running in
+    local mode without one gets a fresh temporary folder on this machine.
+    """
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a shared folder; "
-            "the jobs keep their tables, progress and state there"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "set spark.checkpoint.dir to a shared folder; "
+                "the jobs keep their tables, progress and state there"
+            )
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tickwise-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
