@@ -95,7 +95,7 @@ class TickStreams:
             from pyspark.sql import Window
 
             part = F.pmod(F.hash(F.col("symbol")), F.lit(LOG_PARTITIONS)).cast("int")
-            rank = F.row_number().over(Window.partitionBy("partition").orderBy("window_start", "symbol"))
+            rank = F.row_number().over(Window.partitionBy("partition").orderBy("window_start", "key"))
             body = F.to_json(
                 F.struct("symbol", "window_start", "window_end", "ema_38", "ema_100", "advice", "advice_timestamp")
             )
