@@ -68,7 +68,11 @@ def check(rows: DataFrame) -> DataFrame:
         .when(price.isNull(), F.lit(BAD_PRICE))
         .when(ts.isNull(), F.lit(BAD_TIME))
     )
-    return rows.select("*", price.alias("price"), ts.alias("event_time"), reason.alias("reject_reason"))
+    # The checks come out of a one-row generator so that filters on their
+    # results are not pushed below it, which would repeat the JSON decode
+    # once for every use of every field.
+    checked = F.struct(price.alias("price"), ts.alias("event_time"), reason.alias("reject_reason"))
+    return rows.select("*", F.inline(F.array(checked)))
 
 
 def validated(messages: DataFrame, distinct: bool = True) -> DataFrame:
