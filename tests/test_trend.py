@@ -27,3 +27,14 @@ def test_quarantine_report_matches_sql(spark, odd):
     assert_same(
         trend.tick_quarantine_report(spark, odd), duck(odd), trend_sql.TICK_QUARANTINE_REPORT_SQL, ["reject_reason"]
     )
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_incremental_equals_full_run(spark, data_root, sf):
+    from tickwise.plans.incremental import trend_advice_incremental
+
+    d = f"{data_root}/{sf}"
+    cols = ["symbol", "window_start", "window_end", "ema_38", "ema_100", "advice", "advice_timestamp"]
+    got = sorted(trend_advice_incremental(spark, d).select(*cols).collect())
+    want = sorted(trend.trend_advice(spark, d).select(*cols).collect())
+    assert got == want
