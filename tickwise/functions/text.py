@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 FIELD_MAP = "map<string,string>"
 
-# One CSV field at a time: a double-quoted field (with "" as an escaped quote)
-# or a run of anything but commas.
-_CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One CSV field at a time, each after a comma (the line gets a leading one):
+# a double-quoted field (with "" as an escaped quote) or a run of anything
+# but commas.  Matching the comma keeps empty fields from being skipped.
+_CSV_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
 
 
 def json_fields(value: Column) -> Column:
@@ -29,7 +30,7 @@ def field(fields: Column, name: str) -> Column:
 def csv_fields(line: Column) -> Column:
     """Split a CSV line into its fields: quoted commas stay inside a field and
     the surrounding quotes are removed.  Nothing is trimmed."""
-    raw = F.regexp_extract_all(line, F.lit(_CSV_FIELD), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD), 1)
     return F.transform(
         raw,
         lambda x: F.when(
