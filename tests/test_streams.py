@@ -75,3 +75,24 @@ def test_restart_equals_one_run(spark, sf0001, tmp_path):
     assert got.count() == got.select("symbol", "window_start").distinct().count()
     assert rows(got, SIGNAL) == rows(want, SIGNAL)
     assert FEED_SCHEMA is not None
+
+
+def test_stream_sliding_equals_batch_with_per_window_drop(spark, sf0001):
+    import datetime as dt
+
+    from tickwise.operators.ema import ema_scan
+    from tickwise.plans.trend import signals
+
+    stamped = trend.stamped_ticks(spark, sf0001)
+    w = F.window("event_time", "5 minutes", "1 minute")
+    pairs = stamped.select("*", w.alias("w")).filter(
+        F.col("watermark").isNull() | (F.col("w.end") > F.col("watermark"))
+    )
+    arrival = F.struct("timestamp", "partition", "offset")
+    bars = pairs.groupBy("symbol", "w").agg(F.max_by("price", arrival).alias("close")).select(
+        "symbol", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "close"
+    )
+    limit = (closed(spark, sf0001) - dt.timedelta(seconds=10)).strftime("%Y-%m-%d %H:%M:%S")
+    want = signals(ema_scan(bars)).filter(F.col("window_end") <= F.lit(limit))
+    got = streams.stream_sliding_trend_advice(spark, sf0001)
+    assert rows(got, SIGNAL) == rows(want, SIGNAL)

@@ -23,7 +23,14 @@ from tickwise.sinks.chart_store import ChartStore
 from tickwise.sinks.messages import LOG_PARTITIONS
 from tickwise.sources.advice import ADVICE_COLUMNS, advice_rows
 from tickwise.streaming.ticks import TickLanding, distinct_stream, land_ticks, message_stream, parquet_stream
-from tickwise.streaming.trend import closed_bars, read_sink, streaming_signals, streaming_trends, to_parquet
+from tickwise.streaming.trend import (
+    closed_bars,
+    read_sink,
+    sliding_closed_bars,
+    streaming_signals,
+    streaming_trends,
+    to_parquet,
+)
 from tickwise.functions.parsing import ascii_lower
 
 
@@ -57,9 +64,13 @@ class TickStreams:
     def trends(self) -> DataFrame:
         return streaming_trends(closed_bars(self.landing.clean_stream(self.spark)))
 
-    def signals(self, path: str | None = None) -> None:
+    def signals(self, path: str | None = None, sliding: bool = False) -> None:
         """Signal branch: append each Buy/Sell signal once."""
-        sig = streaming_signals(self.trends())
+        if sliding:
+            trends = streaming_trends(sliding_closed_bars(self.landing.clean_stream(self.spark)))
+        else:
+            trends = self.trends()
+        sig = streaming_signals(trends)
         to_parquet(sig, path or self.out("signals"), self.ckpt("signals")).awaitTermination()
 
     def charts(self, store: ChartStore, watch: DataFrame | None) -> None:
@@ -149,6 +160,14 @@ def stream_trend_advice(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_sink(spark, s.out("signals"))
 
 
+def stream_sliding_trend_advice(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming signals over sliding 5-minute windows advancing every minute."""
+    s = _streams(spark, tables_dir, "sliding_trend")
+    s.land()
+    s.signals(sliding=True)
+    return read_sink(spark, s.out("signals"))
+
+
 def _store(spark: SparkSession, tables_dir: str, s: TickStreams) -> ChartStore:
     store = ChartStore(spark, s.out("chart_store"))
     store.load(spark.read.parquet(table_path(tables_dir, "chart_points")))
