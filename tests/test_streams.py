@@ -96,3 +96,34 @@ def test_stream_sliding_equals_batch_with_per_window_drop(spark, sf0001):
     want = signals(ema_scan(bars)).filter(F.col("window_end") <= F.lit(limit))
     got = streams.stream_sliding_trend_advice(spark, sf0001)
     assert rows(got, SIGNAL) == rows(want, SIGNAL)
+
+
+def test_stream_csv_to_feed_equals_batch(spark, odd):
+    import json
+
+    from tickwise.plans import files
+
+    def norm(df):
+        return sorted((r.file_path, r.line_no, r.key, json.dumps(json.loads(r.value), sort_keys=True)) for r in df.collect())
+
+    assert norm(streams.stream_csv_to_feed(spark, odd)) == norm(files.csv_to_feed(spark, odd))
+
+
+def test_stream_breakout_equals_batch_with_arrival_drop(spark, sf0001):
+    from tickwise.operators.bars import window_end
+    from tickwise.operators.ema import BREAKOUT_LABELS, ema_scan
+    from tickwise.operators.sequence import ordinal_block, prior_max
+    from tickwise.plans import files
+
+    ticks = files.tick_normalize_positional(spark, sf0001)
+    stamped = prior_max(
+        ticks, "arrival_time", ["file_path", "line_no"], "wm", [F.col("file_path"), ordinal_block("line_no")]
+    )
+    kept = stamped.filter(F.col("wm").isNull() | (window_end(F.col("arrival_time"), 60) > F.col("wm")))
+    b = files.breakout_bars(kept, counts=False)
+    want = files.breakout_rows(ema_scan(b, seed="open", labels=BREAKOUT_LABELS))
+    last = ticks.agg(F.max("arrival_time")).first()[0]
+    want = want.filter(F.col("window_end") <= F.lit(int(last.replace(tzinfo=__import__("datetime").timezone.utc).timestamp() * 1000)))
+    got = streams.stream_breakout_report(spark, sf0001)
+    cols = ["symbol", "window_start", "window_end", "ema_38", "ema_100", "advice"]
+    assert rows(got, cols) == rows(want, cols)

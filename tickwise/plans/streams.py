@@ -235,3 +235,47 @@ def stream_advisory_feed_read(spark: SparkSession, tables_dir: str) -> DataFrame
     rows = advice_rows(distinct_stream(raw)).select(*ADVICE_COLUMNS)
     to_parquet(rows, f"{root}/advice", f"{root}/_checkpoints/advice").awaitTermination()
     return read_sink(spark, f"{root}/advice")
+
+
+def _foreach(df: DataFrame, fn, checkpoint: str) -> None:
+    df.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint).trigger(
+        availableNow=True
+    ).start().awaitTermination()
+
+
+def stream_csv_to_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish CSV rows as messages while files land, each row once."""
+    from tickwise.streaming.files import CsvFeedLanding, line_stream
+
+    configure_streaming(spark)
+    root = new_work_dir(spark, "csv_feed_stream")
+    landing = CsvFeedLanding(f"{root}/feed")
+    _foreach(line_stream(spark, table_path(tables_dir, "tick_lines")), landing, f"{root}/_checkpoints/feed")
+    return landing.messages(spark)
+
+
+def stream_breakout_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The file-based breakout report as a stream with a zero-delay arrival-time watermark."""
+    from tickwise.operators.ema import BREAKOUT_LABELS
+    from tickwise.streaming.files import PositionalLanding, line_stream
+
+    configure_streaming(spark)
+    root = new_work_dir(spark, "breakout_stream")
+    landing = PositionalLanding(f"{root}/ticks")
+    _foreach(line_stream(spark, table_path(tables_dir, "tick_lines")), landing, f"{root}/_checkpoints/ticks")
+    on_time = landing.ticks_stream(spark).withColumn("reject_reason", F.lit(None).cast("string"))
+    bars = closed_bars(
+        on_time, size="1 minute", delay="0 seconds", time_col="arrival_time", order=("file_path", "line_no")
+    )
+    trends = streaming_trends(bars, seed="open", labels=BREAKOUT_LABELS)
+    out = trends.select(
+        "symbol",
+        F.unix_millis("window_start").alias("window_start"),
+        F.unix_millis("window_end").alias("window_end"),
+        "ema_38",
+        "ema_100",
+        "advice",
+        "advice_timestamp",
+    )
+    to_parquet(out, f"{root}/report", f"{root}/_checkpoints/report").awaitTermination()
+    return read_sink(spark, f"{root}/report")
