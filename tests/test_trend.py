@@ -38,3 +38,24 @@ def test_incremental_equals_full_run(spark, data_root, sf):
     got = sorted(trend_advice_incremental(spark, d).select(*cols).collect())
     want = sorted(trend.trend_advice(spark, d).select(*cols).collect())
     assert got == want
+
+
+ORACLES = [
+    ("price_series_dedup", "PRICE_SERIES_DEDUP_SQL", ["symbol", "ts_text", "price"]),
+    ("ticker_filter", "TICKER_FILTER_SQL", ["partition", "offset"]),
+    ("tick_watermark", "TICK_WATERMARK_SQL", ["partition", "offset"]),
+    ("late_tick_drop", "LATE_TICK_DROP_SQL", ["partition", "offset"]),
+    ("trend_advice_late_drop", "TREND_ADVICE_LATE_DROP_SQL", ["symbol", "window_start"]),
+    ("result_format", "RESULT_FORMAT_SQL", ["symbol", "window_start"]),
+]
+
+
+@pytest.mark.parametrize("name,sql,keys", ORACLES)
+def test_feed_jobs_match_sql(spark, odd, name, sql, keys):
+    assert_same(getattr(trend, name)(spark, odd), duck(odd), getattr(trend_sql, sql), keys)
+
+
+def test_text_line_scan_matches_sql(spark, odd):
+    from tickwise.plans import files
+
+    assert_same(files.text_line_scan(spark, odd), duck(odd), trend_sql.TEXT_LINE_SCAN_SQL, ["file_path", "line_no"])

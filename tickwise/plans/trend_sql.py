@@ -1,8 +1,8 @@
 """DuckDB statements that state what the trend jobs return.
 
 They run over the input tables registered as views under their own names and
-serve as an independent check of the Spark jobs.  Times come back as epoch
-milliseconds or text.
+serve as an independent check of the Spark jobs.  Times come back as
+zone-less timestamps holding UTC, or as text.
 """
 
 # Tick validation over the message table: first failing check wins.
@@ -66,7 +66,7 @@ v AS (
 
 TICK_VALIDATE = r"""
 SELECT "partition", "offset", symbol, sec_type, ts_text,
-  epoch_ms(event_time) AS event_time_ms, price, reject_reason
+  event_time, price, reject_reason
 FROM v
 """
 
@@ -94,7 +94,7 @@ bars AS (
 """
 
 BARS_5M_SQL = CHECKED_TICKS + _VALID_TICKS + r"""
-SELECT symbol, epoch_ms(ws) AS window_start_ms, epoch_ms(we) AS window_end_ms, open, close, ticks FROM bars
+SELECT symbol, ws AS window_start, we AS window_end, open, close, ticks FROM bars
 """
 
 _EMA = r"""
@@ -121,7 +121,7 @@ ema AS (
 """
 
 CROSSOVER_ADVICE_SQL = CHECKED_TICKS + _VALID_TICKS + _EMA + r"""
-SELECT symbol, epoch_ms(ws) AS window_start_ms, epoch_ms(we) AS window_end_ms, close,
+SELECT symbol, ws AS window_start, we AS window_end, close,
   f AS ema_38, s AS ema_100, advice, CASE WHEN advice IS NOT NULL THEN epoch_ms(we) END AS advice_timestamp
 FROM ema
 """
@@ -135,3 +135,60 @@ FROM ema WHERE advice IS NOT NULL
 TICK_QUARANTINE_REPORT_SQL = "SELECT reject_reason, count(*) AS messages, count(DISTINCT symbol) AS symbols FROM (" + (
     TICK_VALIDATE_SQL
 ) + ") t WHERE reject_reason IS NOT NULL GROUP BY reject_reason"
+
+# Priced ticks (valid, or valid but for an unreadable time).
+PRICE_SERIES_DEDUP_SQL = CHECKED_TICKS + r"""
+SELECT DISTINCT symbol, ts_text, price FROM v WHERE reject_reason IS NULL OR reject_reason = 'bad_time'
+"""
+
+TICKER_FILTER_SQL = CHECKED_TICKS + r"""
+SELECT "partition", "offset", symbol, ts_text, price FROM v
+WHERE (reject_reason IS NULL OR reject_reason = 'bad_time') AND symbol IN (SELECT symbol FROM watchlist)
+"""
+
+# The 10-second watermark at each tick's arrival, over all symbols.
+_STAMPED = r"""
+, stamped AS (
+  SELECT *,
+    max(event_time) OVER (ORDER BY "timestamp", "partition", "offset"
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 10 SECOND AS watermark,
+    make_timestamp((epoch_us(event_time) // 300000000 + 1) * 300000000) AS wend
+  FROM v WHERE reject_reason IS NULL
+)
+"""
+
+TICK_WATERMARK_SQL = CHECKED_TICKS + _STAMPED + r"""
+SELECT "partition", "offset", symbol, event_time, watermark,
+  coalesce(event_time < watermark, false) AS behind, coalesce(wend <= watermark, false) AS late
+FROM stamped
+"""
+
+LATE_TICK_DROP_SQL = CHECKED_TICKS + _STAMPED + r"""
+SELECT "partition", "offset", symbol, event_time, wend AS window_end, watermark FROM stamped WHERE wend <= watermark
+"""
+
+TREND_ADVICE_LATE_DROP_SQL = (
+    CHECKED_TICKS
+    + _STAMPED
+    + _VALID_TICKS.replace(
+        "SELECT * FROM v WHERE reject_reason IS NULL", "SELECT * FROM stamped WHERE NOT coalesce(wend <= watermark, false)"
+    )
+    + _EMA
+    + r"""
+SELECT symbol, strftime(ws, '%Y-%m-%d %H:%M:%S') AS window_start, strftime(we, '%Y-%m-%d %H:%M:%S') AS window_end,
+  f AS ema_38, s AS ema_100, advice, epoch_ms(we) AS advice_timestamp
+FROM ema WHERE advice IS NOT NULL
+"""
+)
+
+RESULT_FORMAT_SQL = CHECKED_TICKS + _VALID_TICKS + _EMA + r"""
+SELECT symbol, strftime(ws, '%Y-%m-%d %H:%M:%S') AS window_start, strftime(we, '%Y-%m-%d %H:%M:%S') AS window_end,
+  coalesce(f, 0.0) AS ema_38, coalesce(s, 0.0) AS ema_100, coalesce(advice, '') AS advice,
+  CASE WHEN advice IS NOT NULL THEN epoch_ms(we) ELSE -1 END AS advice_timestamp
+FROM ema
+"""
+
+TEXT_LINE_SCAN_SQL = r"""
+SELECT file_path, line_no, line, row_number() OVER (ORDER BY file_path, line_no) AS seq
+FROM (SELECT DISTINCT ON (file_path, line_no) file_path, line_no, line FROM tick_lines)
+"""
