@@ -19,6 +19,7 @@ at all, and a replayed batch whose folder exists is skipped.
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,8 @@ from tickwise.operators.bars import window_end
 from tickwise.sources.feed import FEED_SCHEMA, MESSAGE_ID
 from tickwise.sinks.tables import _fs_path, exists
 
+log = logging.getLogger(__name__)
+
 CLEAN_SCHEMA = T.StructType(
     [
         T.StructField("partition", T.IntegerType()),
@@ -62,7 +65,14 @@ QUARANTINE_SCHEMA = T.StructType(
         T.StructField("batch_id", T.LongType()),
     ]
 )
-MAX_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("max_event_time", T.TimestampType())])
+MAX_SCHEMA = T.StructType(
+    [
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("max_event_time", T.TimestampType()),
+        T.StructField("late_ticks", T.LongType()),
+        T.StructField("rejected", T.LongType()),
+    ]
+)
 
 # Redelivered copies come back within this span of publish time.
 COPY_WINDOW = "1 hour"
@@ -169,10 +179,22 @@ class TickLanding:
         rejects.select(*[c for c in QUARANTINE_SCHEMA.fieldNames() if c != "batch_id"], bid).write.parquet(
             f"{staging}/quarantine"
         )
-        batch_max = valid.agg(F.max("event_time").alias("m"))
-        batch_max.select(bid, F.greatest(F.col("m"), carried).alias("max_event_time")).coalesce(1).write.parquet(
-            f"{staging}/max"
-        )
+        # One row per batch: the running maximum for the next batch, and how
+        # many ticks were late or rejected, read back from the staged files.
+        landed = spark.read.parquet(f"{staging}/clean").agg(
+            F.max(F.when(F.col("reject_reason").isNull(), F.col("event_time"))).alias("m"),
+            F.count_if(F.col("late")).alias("late_ticks"),
+        ).first()
+        rejected = spark.read.parquet(f"{staging}/quarantine").count()
+        spark.createDataFrame(
+            [(batch_id, landed["m"], landed["late_ticks"], rejected)], MAX_SCHEMA
+        ).select(
+            "batch_id",
+            F.greatest(F.col("max_event_time"), carried).alias("max_event_time"),
+            "late_ticks",
+            "rejected",
+        ).coalesce(1).write.parquet(f"{staging}/max")
+        log.info("batch %d: %d ticks late, %d messages rejected", batch_id, landed["late_ticks"], rejected)
         batch.unpersist()
         fs, src = _fs_path(spark, staging)
         _, dst = _fs_path(spark, final)
@@ -180,6 +202,10 @@ class TickLanding:
         if not fs.rename(src, dst):
             raise RuntimeError(f"could not commit batch {batch_id}")
 
+    def batch_stats(self, spark: SparkSession) -> DataFrame:
+        """Per landed batch: running maximum event time, late ticks, rejected messages."""
+        return spark.read.schema(MAX_SCHEMA).parquet(f"{self.root}/batches/*/max")
+
     def clean(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(CLEAN_SCHEMA).parquet(self.clean_glob)
 
