@@ -351,3 +351,14 @@ def test_document_sinks_append_every_row(spark, odd, tmp_path, job):
     assert twice == 2 * once
     if job == "static_bulk_load":
         assert once == len(table(odd, "stock_notes"))
+
+
+def test_ensure_outputs_creates_once(spark, odd, tmp_path):
+    root = str(tmp_path / "outputs")
+    first = {r.name: r.created for r in outputs.ensure_output_table(spark, odd, root=root).collect()}
+    stored = set(table(odd, "chart_points")["index_name"])
+    for name in set(table(odd, "watchlist")["index_name"]):
+        assert first[name] == (name not in stored)
+    assert first["ema_documents"] and first["static_documents"]
+    second = {r.name: r.created for r in outputs.ensure_output_table(spark, odd, root=root).collect()}
+    assert set(second) == set(first) and not any(second.values())

@@ -33,12 +33,11 @@ def ensure_outputs(spark: SparkSession, store: ChartStore, root: str, collection
 def ensure_output_table(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Create every output of the jobs if absent, leaving existing ones untouched."""
     configure(spark)
-    if root is None:
-        root = new_work_dir(spark, "outputs")
-        store = ChartStore(spark, f"{root}/chart_store")
+    root = root or new_work_dir(spark, "outputs")
+    store = ChartStore(spark, f"{root}/chart_store")
+    if not tables.exists(spark, store.path):
+        # A new deployment starts its chart store from the exported points.
         store.load(spark.read.parquet(table_path(tables_dir, "chart_points")))
-    else:
-        store = ChartStore(spark, f"{root}/chart_store")
     names = watched_symbols(spark, tables_dir).select(F.col("index_name").alias("name"))
     return ensure_outputs(spark, store, root, names)
 

@@ -75,9 +75,14 @@ class ChartStore:
         rows.select(*STORE_COLUMNS).write.mode("append").partitionBy("index_name").parquet(self.path)
 
     def new_points(self, points: DataFrame) -> DataFrame:
-        """The points (index_name, doc_id, timestamp, last_price) not yet stored."""
-        stored = self.points().select("index_name", "doc_id")
+        """The points (index_name, doc_id, timestamp, last_price) not yet stored.
+
+        Only the collections the points go to are read: the semi-join on the
+        partition column lets Spark prune the store's other collections.
+        """
         fresh = points.dropDuplicates(["index_name", "doc_id"])
+        targets = fresh.select("index_name").distinct()
+        stored = self.points().select("index_name", "doc_id").join(targets, "index_name", "left_semi")
         return fresh.join(stored, ["index_name", "doc_id"], "left_anti")
 
     def upsert(self, points: DataFrame) -> None:
