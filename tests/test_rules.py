@@ -171,3 +171,20 @@ def test_bulk_batches_fail_on_refused_item():
 
     with pytest.raises(BulkRefused):
         send_batches(lines, refuse, 3)
+
+
+def test_text_file_reader_numbers_lines(spark, tmp_path):
+    from tickwise.sources.files import line_scan, read_text_files
+
+    # Made-up export files for the test.
+    (tmp_path / "a").mkdir()
+    (tmp_path / "a" / "ticks_FR.csv").write_text("# export\nID,SecType,Last\nAAA.FR,E,1.5\n\nBBB.FR,E,2\n")
+    (tmp_path / "b.txt").write_text("x\ny\n")
+    lines = read_text_files(spark, str(tmp_path))
+    got = sorted((r.file_path.rsplit("/", 1)[-1], r.line_no, r.line) for r in lines.collect())
+    assert got == [
+        ("b.txt", 1, "x"), ("b.txt", 2, "y"),
+        ("ticks_FR.csv", 1, "# export"), ("ticks_FR.csv", 2, "ID,SecType,Last"), ("ticks_FR.csv", 3, "AAA.FR,E,1.5"),
+        ("ticks_FR.csv", 4, ""), ("ticks_FR.csv", 5, "BBB.FR,E,2"),
+    ]
+    assert sorted(r.seq for r in line_scan(lines).collect()) == list(range(1, 8))

@@ -4,7 +4,6 @@ import pyspark.sql.functions as F
 import pytest
 
 from tickwise.plans import history, streams, trend
-from tickwise.sources.feed import FEED_SCHEMA
 from tickwise.streaming.trend import read_sink
 
 
@@ -57,7 +56,6 @@ def test_restart_equals_one_run(spark, sf0001, tmp_path):
     from tickwise.plans.streams import TickStreams
 
     feed = spark.read.parquet(f"{sf0001}/feed_messages.parquet")
-    cuts = feed.approxQuantile("timestamp_s", [0.3, 0.7], 0.0) if False else None
     ts = feed.select(F.unix_micros("timestamp").alias("t"))
     q1, q2 = ts.approxQuantile("t", [0.3, 0.7], 0.0)
     source = str(tmp_path / "topic")
@@ -74,7 +72,6 @@ def test_restart_equals_one_run(spark, sf0001, tmp_path):
     want = trend.trend_advice_late_drop(spark, sf0001).filter(F.col("window_end") <= F.lit(limit))
     assert got.count() == got.select("symbol", "window_start").distinct().count()
     assert rows(got, SIGNAL) == rows(want, SIGNAL)
-    assert FEED_SCHEMA is not None
 
 
 def test_stream_sliding_equals_batch_with_per_window_drop(spark, sf0001):

@@ -8,12 +8,12 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.functions.parsing import split_symbol, window_text
+from tickwise.functions.parsing import event_time, split_symbol, window_text
 from tickwise.operators import lateness, validate
 from tickwise.operators.bars import FIVE_MINUTES, ONE_MINUTE, bars
 from tickwise.operators.ema import ema_scan, with_advice_time
-from tickwise.session import configure
-from tickwise.sources.feed import ARRIVAL_COLUMNS, read_messages
+from tickwise.session import configure, new_work_dir
+from tickwise.sources.feed import ARRIVAL_COLUMNS, distinct_messages, read_messages
 
 log = logging.getLogger(__name__)
 
@@ -55,8 +55,6 @@ def trends_from_ticks(ticks: DataFrame, order=ARRIVAL_COLUMNS, size: str = FIVE_
 def tick_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every decodable message's tick fields as text, before validation."""
     configure(spark)
-    from tickwise.sources.feed import distinct_messages
-
     n = validate.normalize(distinct_messages(read_messages(spark, tables_dir)))
     return n.filter(~F.col("corrupt")).select("partition", "offset", "symbol", "sec_type", "last", "ts_text")
 
@@ -64,8 +62,6 @@ def tick_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
 def message_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every message body as a name -> text map, flagged when not a JSON object."""
     configure(spark)
-    from tickwise.sources.feed import distinct_messages
-
     d = validate.decode(distinct_messages(read_messages(spark, tables_dir)))
     return d.select("partition", "offset", "fields", "corrupt")
 
@@ -82,8 +78,6 @@ def tick_quarantine_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def event_time_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct tick time text of the feed with the event time it denotes."""
-    from tickwise.functions.parsing import event_time
-
     texts = tick_normalize(spark, tables_dir).select("ts_text").filter(F.col("ts_text").isNotNull()).distinct()
     ts = event_time(F.col("ts_text"))
     return texts.select("ts_text", ts.alias("event_time"), ts.isNotNull().alias("readable"))
@@ -167,8 +161,6 @@ def snapshot(trends: DataFrame) -> DataFrame:
 
 def ema_state_snapshot(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write and return the per-symbol average state after all bars."""
-    from tickwise.session import new_work_dir
-
     b = feed_bars(checked_feed(spark, tables_dir, distinct=False), counts=False)
     snap = snapshot(ema_scan(b))
     path = out_dir or f"{new_work_dir(spark, 'ema_state')}/snapshot"

@@ -12,7 +12,7 @@ from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
-from tickwise.sinks.tables import _fs_path, exists
+from tickwise.sinks.tables import fs_path, exists
 
 
 def batch_dir(root: str, batch_id: int) -> str:
@@ -30,8 +30,8 @@ def commit(spark: SparkSession, root: str, batch_id: int, write: Callable[[str],
         return
     staging = f"{root.rstrip('/')}/_staging/{batch_id:012d}-{uuid.uuid4().hex}"
     write(staging)
-    fs, src = _fs_path(spark, staging)
-    _, dst = _fs_path(spark, final)
+    fs, src = fs_path(spark, staging)
+    _, dst = fs_path(spark, final)
     fs.mkdirs(dst.getParent())
     if not fs.rename(src, dst):
         raise RuntimeError(f"could not commit batch {batch_id}")

@@ -30,7 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickwise.operators import lateness, validate
 from tickwise.operators.bars import window_end
 from tickwise.sources.feed import FEED_SCHEMA, MESSAGE_ID
-from tickwise.sinks.tables import _fs_path, exists
+from tickwise.sinks.tables import fs_path, exists
 
 log = logging.getLogger(__name__)
 
@@ -85,7 +85,7 @@ def parquet_stream(
     reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    fs, p = _fs_path(spark, path)
+    fs, p = fs_path(spark, path)
     if fs.exists(p) and fs.getFileStatus(p).isFile():
         return reader.option("pathGlobFilter", p.getName()).parquet(str(p.getParent()))
     return reader.parquet(path)
@@ -196,8 +196,8 @@ class TickLanding:
         ).coalesce(1).write.parquet(f"{staging}/max")
         log.info("batch %d: %d ticks late, %d messages rejected", batch_id, landed["late_ticks"], rejected)
         batch.unpersist()
-        fs, src = _fs_path(spark, staging)
-        _, dst = _fs_path(spark, final)
+        fs, src = fs_path(spark, staging)
+        _, dst = fs_path(spark, final)
         fs.mkdirs(dst.getParent())
         if not fs.rename(src, dst):
             raise RuntimeError(f"could not commit batch {batch_id}")
