@@ -20,8 +20,9 @@ from tickwise.sources.feed import ARRIVAL_COLUMNS
 
 WATERMARK_DELAY_SECONDS = 10
 WINDOW_SECONDS = 300
-# Arrival-order blocks for the running maximum: one per minute of publish time.
-BLOCK_MICROS = 60 * 1_000_000
+# Arrival-order blocks for the running maximum: one per second of publish time,
+# so a block holds a second of the feed and the block table a row per second.
+BLOCK_MICROS = 1_000_000
 
 
 def publish_block(ts: str = "timestamp", micros: int = BLOCK_MICROS):

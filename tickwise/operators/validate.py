@@ -75,18 +75,21 @@ def check(rows: DataFrame) -> DataFrame:
     return rows.select("*", F.inline(F.array(checked)))
 
 
-def validated(messages: DataFrame, distinct: bool = True) -> DataFrame:
-    """Every message, normalised and checked.
+VALIDATE_COLUMNS = ["partition", "offset", "symbol", "sec_type", "ts_text", "event_time", "price", "reject_reason"]
+CHECKED_COLUMNS = ["timestamp", *VALIDATE_COLUMNS]
 
-    With ``distinct`` redelivered copies are dropped first.  Queries that only
-    take a first or last price by arrival may skip that shuffle, since copies
-    are identical.
-    """
-    m = distinct_messages(messages) if distinct else messages
-    return check(normalize(m))
 
+def validated(messages: DataFrame, distinct: bool = True) -> DataFrame:
+    """Every message, normalised and checked: the publish timestamp and the
+    tick validation columns.
 
-VALIDATE_COLUMNS = ["partition", "offset", "symbol", "sec_type", "ts_text", "event_time", "price", "reject_reason"]
+    With ``distinct`` redelivered copies are dropped.  That happens after the
+    decode, on the narrow checked columns, so the shuffle never carries the
+    raw bodies.  Queries that only take a first or last price by arrival may
+    skip it altogether, since copies are identical.
+    """
+    checked = check(normalize(messages)).select(*CHECKED_COLUMNS)
+    return distinct_messages(checked) if distinct else checked
 
 
 def valid_ticks(checked: DataFrame) -> DataFrame:

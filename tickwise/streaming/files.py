@@ -137,7 +137,9 @@ class PositionalLanding:
     def carried_max(self, spark: SparkSession, batch_id: int):
         if not exists(spark, f"{self.root}/batches"):
             return None
-        maxima = spark.read.schema(MAX_SCHEMA).parquet(f"{self.root}/batches/*/max")
+        previous = f"{self.root}/batches/{batch_id - 1:012d}/max"
+        path = previous if batch_id > 0 and exists(spark, previous) else f"{self.root}/batches/*/max"
+        maxima = spark.read.schema(MAX_SCHEMA).parquet(path)
         return maxima.filter(F.col("batch_id") < batch_id).agg(F.max("max_arrival")).first()[0]
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:

@@ -133,10 +133,16 @@ class TickLanding:
         return f"{self.root}/batches/*/quarantine"
 
     def carried_max(self, spark: SparkSession, batch_id: int):
-        """Largest event time landed by earlier batches (a scalar), or None."""
+        """Largest event time landed by earlier batches (a scalar), or None.
+
+        Each batch records the running maximum, so the previous batch's row is
+        enough; all rows are read only when that batch folder is missing.
+        """
         if not exists(spark, f"{self.root}/batches"):
             return None
-        maxima = spark.read.schema(MAX_SCHEMA).parquet(f"{self.root}/batches/*/max")
+        previous = f"{self.root}/batches/{batch_id - 1:012d}/max"
+        path = previous if batch_id > 0 and exists(spark, previous) else f"{self.root}/batches/*/max"
+        maxima = spark.read.schema(MAX_SCHEMA).parquet(path)
         row = maxima.filter(F.col("batch_id") < batch_id).agg(F.max("max_event_time").alias("m")).first()
         return row["m"] if row else None
 
