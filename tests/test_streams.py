@@ -124,3 +124,16 @@ def test_stream_breakout_equals_batch_with_arrival_drop(spark, sf0001):
     got = streams.stream_breakout_report(spark, sf0001)
     cols = ["symbol", "window_start", "window_end", "ema_38", "ema_100", "advice"]
     assert rows(got, cols) == rows(want, cols)
+
+
+def test_advice_publish_carries_each_signal_once(spark, sf0001):
+    import json
+
+    got = streams.advice_publish(spark, sf0001)
+    msgs = [(r.key, r.window_start, json.loads(r.value)) for r in got.collect()]
+    assert len({(k, w) for k, w, _ in msgs}) == len(msgs)
+    want = {(r.symbol, r.window_start): (r.window_end, r.ema_38, r.ema_100, r.advice)
+            for r in streams.stream_trend_advice(spark, sf0001).collect()}
+    have = {(k, w): (v["window_end"], v["ema_38"], v["ema_100"], v["advice"]) for k, w, v in msgs}
+    assert have == want
+    assert all(v["symbol"] == k and isinstance(v["advice_timestamp"], int) for k, _, v in msgs)

@@ -30,7 +30,7 @@ def slice_bars(messages: DataFrame) -> DataFrame:
 
 def first_run(messages: DataFrame, path: str) -> DataFrame:
     """Compute and store the bar table of a first slice."""
-    ema_scan(slice_bars(messages)).select(*TREND_COLUMNS).write.mode("overwrite").parquet(path)
+    ema_scan(slice_bars(messages)).select(*TREND_COLUMNS).write.parquet(path)
     return messages.sparkSession.read.parquet(path)
 
 
@@ -54,7 +54,7 @@ def fold(stored: DataFrame, messages: DataFrame, path: str) -> DataFrame:
     )
     rescanned = ema_scan(tail, state=resume).select(*TREND_COLUMNS)
     result = keep.select(*TREND_COLUMNS).unionByName(rescanned)
-    result.write.mode("overwrite").parquet(path)
+    result.write.parquet(path)
     return messages.sparkSession.read.parquet(path)
 
 

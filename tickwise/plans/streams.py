@@ -22,6 +22,7 @@ from tickwise.sinks import tables
 from tickwise.sinks.chart_store import ChartStore
 from tickwise.sinks.messages import LOG_PARTITIONS
 from tickwise.sources.advice import ADVICE_COLUMNS, advice_rows
+from tickwise.streaming.commit import commit
 from tickwise.streaming.ticks import TickLanding, distinct_stream, land_ticks, message_stream, parquet_stream
 from tickwise.streaming.trend import (
     closed_bars,
@@ -113,7 +114,7 @@ class TickStreams:
             msgs = batch.select(
                 F.col("symbol").alias("key"), "window_start", body.alias("value"), part.alias("partition")
             ).withColumn("offset", F.lit(batch_id).cast("long") * F.lit(1 << 32) + rank)
-            msgs.write.mode("overwrite").parquet(f"{path}/batch={batch_id:012d}")
+            commit(self.spark, path, batch_id, lambda staging: msgs.write.parquet(f"{staging}/messages"))
 
         q = (
             sig.writeStream.foreachBatch(publish)
@@ -222,7 +223,7 @@ def advice_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     s.land()
     path = s.out("advice_log")
     s.advice_log(path)
-    return spark.read.parquet(path).select("key", "window_start", "value")
+    return spark.read.parquet(f"{path}/batches/*/messages").select("key", "window_start", "value")
 
 
 def stream_advisory_feed_read(spark: SparkSession, tables_dir: str) -> DataFrame:

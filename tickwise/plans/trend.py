@@ -164,7 +164,7 @@ def ema_state_snapshot(spark: SparkSession, tables_dir: str, out_dir: str | None
     b = feed_bars(checked_feed(spark, tables_dir, distinct=False), counts=False)
     snap = snapshot(ema_scan(b))
     path = out_dir or f"{new_work_dir(spark, 'ema_state')}/snapshot"
-    snap.write.mode("overwrite").parquet(path)
+    snap.write.parquet(path)
     return spark.read.parquet(path)
 
 
