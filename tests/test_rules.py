@@ -188,3 +188,13 @@ def test_text_file_reader_numbers_lines(spark, tmp_path):
         ("ticks_FR.csv", 4, ""), ("ticks_FR.csv", 5, "BBB.FR,E,2"),
     ]
     assert sorted(r.seq for r in line_scan(lines).collect()) == list(range(1, 8))
+
+
+def test_repeated_member_name_last_wins(spark):
+    # Made-up bodies for the test.
+    df = spark.createDataFrame([('{"a": "1", "b": 2, "a": "3"}',), ("{}",), ("[1]",), (None,)], "v string")
+    from tickwise.functions.text import json_fields, last_wins
+
+    raw = df.select(json_fields(F.col("v")).alias("m"))
+    got = [r[0] for r in raw.select(last_wins(F.col("m"))).collect()]
+    assert got == [{"a": "3", "b": "2"}, {}, None, None]

@@ -17,11 +17,28 @@ def json_fields(value: Column) -> Column:
     """A JSON object body as a map from member name to text; null unless an object.
 
     A string member gives its decoded content, a number or boolean its JSON
-    text, null gives null, and an array or object its JSON text.
+    text, null gives null, and an array or object its JSON text.  A repeated
+    name keeps every entry here; see :func:`last_wins`.
     """
     return F.from_json(value, FIELD_MAP)
 
 
+def last_wins(fields: Column) -> Column:
+    """Resolve repeated member names: the last member wins.
+
+    Apply to a column that already holds the decoded map.  Bodies without a
+    repeated name, nearly all of them, skip the pairwise check.
+    """
+    entries = F.map_entries(fields)
+    # Keep an entry only if no later entry has the same name.
+    last = F.filter(
+        entries,
+        lambda e, i: ~F.exists(F.slice(entries, i + 2, F.size(entries) + 1), lambda x: x["key"] == e["key"]),
+    )
+    unique = F.size(F.array_distinct(F.map_keys(fields))) == F.size(fields)
+    return F.when(fields.isNull() | unique, fields).otherwise(F.map_from_entries(last))
+
+
 def field(fields: Column, name: str) -> Column:
     """A member of a decoded body, null when absent."""
     return F.try_element_at(fields, F.lit(name))

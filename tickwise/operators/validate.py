@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.functions.parsing import decimal_price, event_time, is_blank, tick_time_text
-from tickwise.functions.text import field, json_fields
+from tickwise.functions.text import field, json_fields, last_wins
 from tickwise.sources.feed import distinct_messages
 
 BAD_JSON = "bad_json"
@@ -28,8 +28,9 @@ PRICED = (BAD_TIME,)
 
 def decode(messages: DataFrame) -> DataFrame:
     """Add ``fields`` (the body as a name -> text map) and ``corrupt``."""
-    fields = json_fields(F.col("value"))
-    return messages.withColumn("fields", fields).withColumn("corrupt", F.col("fields").isNull())
+    decoded = messages.withColumn("_fields", json_fields(F.col("value")))
+    fields = last_wins(F.col("_fields"))
+    return decoded.withColumn("fields", fields).drop("_fields").withColumn("corrupt", F.col("fields").isNull())
 
 
 def normalize(messages: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.functions.text import field, json_fields
+from tickwise.functions.text import field, json_fields, last_wins
 from tickwise.sources.feed import distinct_messages
 
 ADVICE_COLUMNS = [
@@ -30,8 +30,8 @@ ADVICE_COLUMNS = [
 
 
 def advice_rows(messages: DataFrame) -> DataFrame:
-    m = json_fields(F.col("value"))
-    d = messages.select("partition", "offset", m.alias("_m"))
+    d = messages.select("partition", "offset", json_fields(F.col("value")).alias("_raw"))
+    d = d.select("partition", "offset", last_wins(F.col("_raw")).alias("_m"))
     fm = F.col("_m")
     old = F.coalesce(F.map_contains_key(fm, F.lit("type")), F.lit(False))
     symbol = F.when(old, field(fm, "timestamp")).otherwise(field(fm, "symbol"))
