@@ -19,7 +19,9 @@ T0 = dt.datetime(2026, 1, 5, 7, 0, 0)
 
 
 def feed(spark, ticks):
-    """Messages in arrival order from (ID, Trading time, Last) on 08-11-2021."""
+    """Messages in arrival order from (ID, Trading time, Last) on 08-11-2021.
+
+    The ticks are made up for the test."""
     rows = []
     for i, (sym, tt, last) in enumerate(ticks):
         body = json.dumps({"ID": sym, "SecType": "E", "Date": "08-11-2021", "Last": last, "Trading time": tt})
@@ -27,6 +29,8 @@ def feed(spark, ticks):
     return spark.createDataFrame(rows, FEED_SCHEMA)
 
 
+# Made-up ticks: open, a close that is not the latest event time, a window
+# boundary, a second symbol, a late tick, a gap and two crossings.
 GOLDEN = [
     ("AAA.FR", "09:00:01.000", "9"),
     ("AAA.FR", "09:04:59.999", "11"),
@@ -114,6 +118,14 @@ TIME_CASES = [
 ]
 
 
+def test_arrival_time_falls_back(spark):
+    from tickwise.functions.parsing import arrival_time
+
+    df = spark.createDataFrame([("2021-11-08T09:00:01.250",), ("not a time",)], "t string")
+    got = [r[0] for r in df.select(arrival_time(F.col("t"), F.lit(T0).cast("timestamp"))).collect()]
+    assert got == [dt.datetime(2021, 11, 8, 9, 0, 1, 250000), T0]
+
+
 def test_time_rule(spark):
     df = spark.createDataFrame([(t,) for t, _ in TIME_CASES], "t string")
     got = dict(df.select("t", event_time(F.col("t")).alias("e")).collect())

@@ -63,6 +63,12 @@ def event_time(ts_text: Column) -> Column:
     return F.when(ts_text.rlike(TIME_TEXT_PATTERN), F.date_trunc("millisecond", parsed))
 
 
+def arrival_time(iso_text: Column, fallback: Column | None = None) -> Column:
+    """An ISO-8601 arrival stamp as a timestamp; unreadable text falls back to
+    ``fallback`` (the current time by default)."""
+    return F.coalesce(F.try_to_timestamp(iso_text), fallback if fallback is not None else F.current_timestamp())
+
+
 def window_text(ts: Column) -> Column:
     """A window bound as 'yyyy-MM-dd HH:mm:ss'."""
     return F.date_format(ts, WINDOW_TEXT_FORMAT)
@@ -96,7 +102,7 @@ def shortest_decimal(x: Column) -> Column:
         F.regexp_extract(s, r"^-?([0-9])\.[0-9]+E", 1),
         F.regexp_replace(F.regexp_extract(s, r"^-?[0-9]\.([0-9]+)E", 1), "0+$", ""),
     )
-    exp = F.regexp_extract(s, r"E(-?[0-9]+)$", 1).cast("int")
+    exp = F.regexp_extract(s, r"E(-?[0-9]+)$", 1).try_cast("int")
     int_len = exp + F.lit(1)
     padded = F.rpad(digits, F.greatest(int_len, F.length(digits)), "0")
     frac = F.substring(padded, int_len + F.lit(1), 400)

@@ -199,6 +199,11 @@ def to_parquet(df: DataFrame, path: str, checkpoint: str, available_now: bool =
     return w.start()
 
 
+def to_console(df: DataFrame, rows: int = 20) -> StreamingQuery:
+    """Print each micro-batch's new rows, for watching a stream by eye."""
+    return df.writeStream.format("console").option("numRows", rows).option("truncate", "false").start()
+
+
 def read_sink(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     reader = spark.read
     if schema is not None:
