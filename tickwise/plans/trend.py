@@ -12,7 +12,7 @@ from tickwise.functions.parsing import event_time, split_symbol, window_text
 from tickwise.operators import lateness, validate
 from tickwise.operators.bars import FIVE_MINUTES, ONE_MINUTE, bars
 from tickwise.operators.ema import ema_scan, with_advice_time
-from tickwise.session import configure, new_work_dir
+from tickwise.session import checkpoint_root, configure, new_work_dir
 from tickwise.sources.feed import ARRIVAL_COLUMNS, distinct_messages, read_messages
 
 log = logging.getLogger(__name__)
@@ -171,9 +171,19 @@ def ema_state_snapshot(spark: SparkSession, tables_dir: str, out_dir: str | None
 # ---- lateness -----------------------------------------------------------------
 
 
+def materialized_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid ticks, decoded once and saved to the checkpoint folder.
+
+    The watermark reads the ticks twice (a per-block maximum, then each block
+    in order); saving the narrow checked columns keeps the JSON decode from
+    running twice.
+    """
+    checkpoint_root(spark)
+    return validate.valid_ticks(checked_feed(spark, tables_dir)).checkpoint(eager=True)
+
+
 def stamped_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    checked = checked_feed(spark, tables_dir)
-    return lateness.stamp(validate.valid_ticks(checked))
+    return lateness.stamp(materialized_ticks(spark, tables_dir))
 
 
 def tick_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -204,8 +214,7 @@ def trend_advice_late_drop(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lateness_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per symbol, how far ticks trail the newest event time seen, to pick a delay."""
-    checked = checked_feed(spark, tables_dir)
-    return lateness.lateness_summary(validate.valid_ticks(checked))
+    return lateness.lateness_summary(materialized_ticks(spark, tables_dir))
 
 
 def ticker_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
