@@ -137,3 +137,43 @@ def test_advice_publish_carries_each_signal_once(spark, sf0001):
     have = {(k, w): (v["window_end"], v["ema_38"], v["ema_100"], v["advice"]) for k, w, v in msgs}
     assert have == want
     assert all(v["symbol"] == k and isinstance(v["advice_timestamp"], int) for k, _, v in msgs)
+
+
+def test_stream_tumbling_equals_batch_bars_of_on_time_ticks(spark, sf0001):
+    import datetime as dt
+
+    from tickwise.operators.bars import bars
+
+    limit = closed(spark, sf0001) - dt.timedelta(seconds=10)
+    stamped = trend.stamped_ticks(spark, sf0001)
+    want = bars(stamped.filter(~F.col("late")), ["timestamp", "partition", "offset"]).filter(
+        F.col("window_end") <= F.lit(limit)
+    )
+    cols = ["symbol", "window_start", "window_end", "open", "close", "ticks"]
+    assert rows(streams.stream_tumbling_5m(spark, sf0001), cols) == rows(want, cols)
+
+
+def test_stream_price_series_upsert_equals_batch(spark, sf0001):
+    cols = ["index_name", "doc_id", "timestamp", "last_price"]
+    got = streams.stream_price_series_upsert(spark, sf0001)
+    assert rows(got, cols) == rows(history.price_series_upsert(spark, sf0001), cols)
+
+
+def test_stream_advisory_feed_equals_batch(spark, odd):
+    from tickwise.plans import outputs
+
+    cols = ["partition", "offset", "symbol", "window_start", "window_end", "ema_38", "ema_100", "advice",
+            "advice_timestamp", "corrupt"]
+    assert rows(streams.stream_advisory_feed_read(spark, odd), cols) == rows(outputs.advisory_feed_read(spark, odd), cols)
+
+
+def test_stream_fanout_and_document_sink(spark, sf0001):
+    from tickwise.operators.validate import VALIDATE_COLUMNS
+
+    shared = streams.stream_fanout(spark, sf0001)
+    want = trend.tick_validate(spark, sf0001).filter(
+        F.col("reject_reason").isNull() | (F.col("reject_reason") == "bad_time")
+    )
+    assert rows(shared, VALIDATE_COLUMNS) == rows(want, VALIDATE_COLUMNS)
+    docs = streams.stream_ema_document_sink(spark, sf0001)
+    assert rows(docs, SIGNAL) == rows(streams.stream_trend_advice(spark, sf0001), SIGNAL)
