@@ -23,18 +23,25 @@ WINDOW_SECONDS = 300
 # Arrival-order blocks for the running maximum: one per second of publish time,
 # so a block holds a second of the feed and the block table a row per second.
 BLOCK_MICROS = 1_000_000
+# The per-second table is scanned an hour at a time.
+BLOCKS_PER_GROUP = 3600
 
 
 def publish_block(ts: str = "timestamp", micros: int = BLOCK_MICROS):
     return F.floor(F.unix_micros(F.col(ts)) / F.lit(micros))
 
 
+def _hour_of(block):
+    return F.floor(block / F.lit(BLOCKS_PER_GROUP))
+
+
 def with_prior_max(
     ticks: DataFrame, order=ARRIVAL_COLUMNS, block=None, name: str = "prior_max"
 ) -> DataFrame:
     """Add the largest event_time among ticks that arrived earlier (null for the first)."""
-    blocks = [block if block is not None else publish_block(order[0])]
-    return prior_max(ticks, "event_time", list(order), name, blocks)
+    if block is not None:
+        return prior_max(ticks, "event_time", list(order), name, [block])
+    return prior_max(ticks, "event_time", list(order), name, [publish_block(order[0])], group_of=_hour_of)
 
 
 def stamp(

@@ -9,7 +9,7 @@ independently with a window partitioned by the block.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -59,14 +59,34 @@ def prior_max(
     order: Sequence[str],
     name: str,
     blocks: Sequence[Column],
+    group_of: Callable[[Column], Column] | None = None,
 ) -> DataFrame:
     """Add ``name``: the largest ``value`` among rows strictly earlier in ``order``
-    (null for the first row).  ``blocks`` as in :func:`dense_sequence`."""
+    (null for the first row).  ``blocks`` as in :func:`dense_sequence`.
+
+    With ``group_of`` (a map from the first block column to a coarser,
+    never-decreasing group), the per-block table is itself scanned in two
+    levels: a per-group table in one window, and each group's blocks in a
+    window partitioned by group.  Then no task holds more than the groups, or
+    one group's blocks.
+    """
     block_names = [f"_blk{i}" for i in range(len(blocks))]
     keyed = df.select("*", *[b.alias(n) for b, n in zip(blocks, block_names)])
     per_block = keyed.groupBy(*block_names).agg(F.max(value).alias("_bmax"))
-    before = Window.orderBy(*block_names).rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_block.select(*block_names, F.max("_bmax").over(before).alias("_carry"))
+    if group_of is None:
+        before = Window.orderBy(*block_names).rowsBetween(Window.unboundedPreceding, -1)
+        carried = per_block.select(*block_names, F.max("_bmax").over(before).alias("_carry"))
+    else:
+        per_block = per_block.withColumn("_grp", group_of(F.col(block_names[0])))
+        per_group = per_block.groupBy("_grp").agg(F.max("_bmax").alias("_gmax"))
+        groups_before = Window.orderBy("_grp").rowsBetween(Window.unboundedPreceding, -1)
+        group_carry = per_group.select("_grp", F.max("_gmax").over(groups_before).alias("_gcarry"))
+        in_group = Window.partitionBy("_grp").orderBy(*block_names).rowsBetween(Window.unboundedPreceding, -1)
+        carried = (
+            per_block.withColumn("_icarry", F.max("_bmax").over(in_group))
+            .join(group_carry, "_grp")
+            .select(*block_names, F.greatest(F.col("_gcarry"), F.col("_icarry")).alias("_carry"))
+        )
     within = Window.partitionBy(*block_names).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     out = keyed.withColumn("_inner", F.max(value).over(within)).join(carried, block_names)
     out = out.withColumn(name, F.greatest(F.col("_carry"), F.col("_inner")))
