@@ -190,8 +190,10 @@ def read_records(index: DataFrame, payloads: bool = True) -> DataFrame:
 
     names = ["record_id", "record_type", "url", "refers_to", "payload_bytes", "payload_digest", "payload"]
     types = [pa.string()] * 4 + [pa.int64(), pa.string(), pa.binary()]
+    # As many tasks as archives. Left to Spark, the small index would end up in one task.
+    archives = max(1, index.select("archive").distinct().count())
     frames = (
-        index.repartition("archive")
+        index.repartition(archives, "archive")
         .groupBy("archive", "frame")
         .agg(F.sort_array(F.collect_list(F.struct("offset", "length"))).alias("records"))
         .sortWithinPartitions("archive", "frame")
