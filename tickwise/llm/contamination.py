@@ -17,7 +17,7 @@ from tickwise.session import configure, table_path
 
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]++"
 WINDOW = 10  # words of a test phrase
-RAREST = 2  # lists that are intersected for each phrase
+RAREST = 2  # lists that are intersected for each phrase; one, if it has one word
 BROADCAST_ROWS = 1_000_000  # short rows about test words, up to which they are sent to every task
 
 
@@ -97,19 +97,24 @@ def phrase_matches(docs: DataFrame, tests: DataFrame) -> DataFrame:
     terms = saved(_list_terms(docs, tests), "test_terms")
     longest = tests.agg(F.max(F.size("phrase"))).first()[0] or 1
     index = saved(postings(docs, terms, longest - 1), "postings")
-    shifted = index.join(terms, "term").withColumn("start", F.col("at") - F.col("offset")).filter("start >= 0")
-    met = (
-        shifted.groupBy("h1", "h2", "phrase_id", "start")
+    # The stored words settle the match before the shuffle, which then moves no words.
+    sought = terms.join(tests.withColumn("rank", F.lit(0)), ["phrase_id", "rank"], "left")
+    start = F.col("at") - F.col("offset")
+    here = F.slice("near", start - F.col("first") + 1, F.size("phrase"))
+    return (
+        index.join(sought, "term")
+        .filter(start >= 0)
+        .select("h1", "h2", "phrase_id", start.alias("start"), "rank", "lists", F.size("phrase").alias("length"), (here == F.col("phrase")).alias("exact"))
+        .groupBy("h1", "h2", "phrase_id", "start")
         .agg(
-            F.count_distinct("rank").alias("met"),
+            F.max(F.col("rank") == 0).alias("rarest"),
+            F.max(F.col("rank") == 1).alias("next"),
             F.max("lists").alias("lists"),
-            F.max(F.when(F.col("rank") == 0, F.struct("first", "near"))).alias("seen"),
+            F.max("length").alias("length"),
+            F.max("exact").alias("exact"),
         )
-        .filter("met = lists")
-    )
-    exact = F.slice("seen.near", F.col("start") - F.col("seen.first") + 1, F.size("phrase")) == F.col("phrase")
-    return met.join(tests, "phrase_id").filter(exact).select(
-        "h1", "h2", "phrase_id", "start", F.size("phrase").alias("length")
+        .filter("rarest and (next or lists = 1) and exact")
+        .select("h1", "h2", "phrase_id", "start", "length")
     )
 
 
