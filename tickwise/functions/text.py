@@ -9,18 +9,31 @@ FIELD_MAP = "map<string,string>"
 
 # One CSV field at a time, each after a comma (the line gets a leading one):
 # a double-quoted field (with "" as an escaped quote) or a run of anything
-# but commas.  Matching the comma keeps empty fields from being skipped.
-_CSV_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
+# but commas.  Matching the comma keeps empty fields from being skipped.  The
+# possessive runs need no stack, so a quoted field may have any length.
+_CSV_FIELD = r',("[^"]*+(?:""[^"]*+)*+"(?=,|$)|[^,]*)'
+# What a strict parser refuses: single quotes, NaN and infinities.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def json_fields(value: Column) -> Column:
     """A JSON object body as a map from member name to text; null unless an object.
+    Text after the object makes the body invalid.
 
     A string member gives its decoded content, a number or boolean its JSON
     text, null gives null, and an array or object its JSON text.  A repeated
     name keeps every entry here; see :func:`last_wins`.
     """
-    return F.from_json(value, FIELD_MAP)
+    closed = F.btrim(value, F.lit(" \t\r\n")).endswith("}")
+    return F.from_json(F.when(closed, value), FIELD_MAP, _STRICT)
+
+
+def _last_entries(entries: Column) -> Column:
+    """The entries whose name no later entry has."""
+    return F.filter(
+        entries,
+        lambda e, i: ~F.exists(F.slice(entries, i + 2, F.size(entries) + 1), lambda x: x["key"] == e["key"]),
+    )
 
 
 def last_wins(fields: Column) -> Column:
@@ -29,12 +42,7 @@ def last_wins(fields: Column) -> Column:
     Apply to a column that already holds the decoded map.  Bodies without a
     repeated name, nearly all of them, skip the pairwise check.
     """
-    entries = F.map_entries(fields)
-    # Keep an entry only if no later entry has the same name.
-    last = F.filter(
-        entries,
-        lambda e, i: ~F.exists(F.slice(entries, i + 2, F.size(entries) + 1), lambda x: x["key"] == e["key"]),
-    )
+    last = _last_entries(F.map_entries(fields))
     unique = F.size(F.array_distinct(F.map_keys(fields))) == F.size(fields)
     return F.when(fields.isNull() | unique, fields).otherwise(F.map_from_entries(last))
 
@@ -62,5 +70,8 @@ def header_names(line: Column) -> Column:
 
 
 def json_object(names: Column, values: Column) -> Column:
-    """A JSON object with one member per name, holding the value text or null."""
-    return F.to_json(F.map_from_arrays(names, values))
+    """A JSON object with one member per name, holding the value text or null.
+    The last value of a repeated name wins."""
+    entries = F.zip_with(names, values, lambda name, value: F.struct(name.alias("key"), value.alias("value")))
+    unique = F.size(F.array_distinct(names)) == F.size(names)
+    return F.to_json(F.map_from_entries(F.when(unique, entries).otherwise(_last_entries(entries))))

@@ -31,6 +31,7 @@ from tickwise.streaming.trend import (
     streaming_signals,
     streaming_trends,
     to_parquet,
+    to_table,
 )
 from tickwise.functions.parsing import ascii_lower
 
@@ -65,14 +66,17 @@ class TickStreams:
     def trends(self) -> DataFrame:
         return streaming_trends(closed_bars(self.landing.clean_stream(self.spark)))
 
-    def signals(self, path: str | None = None, sliding: bool = False) -> None:
-        """Signal branch: append each Buy/Sell signal once."""
+    def signals(self, table: str | None = None, sliding: bool = False) -> None:
+        """Signal branch: append each Buy/Sell signal once, to the given document table if any."""
         if sliding:
             trends = streaming_trends(sliding_closed_bars(self.landing.clean_stream(self.spark)))
         else:
             trends = self.trends()
         sig = streaming_signals(trends)
-        to_parquet(sig, path or self.out("signals"), self.ckpt("signals")).awaitTermination()
+        if table:
+            to_table(sig, table, self.ckpt("signals")).awaitTermination()
+        else:
+            to_parquet(sig, self.out("signals"), self.ckpt("signals")).awaitTermination()
 
     def charts(self, store: ChartStore, watch: DataFrame | None) -> None:
         """Chart branch: upsert the priced ticks' points into the chart store.

@@ -57,4 +57,5 @@ def append(df: DataFrame, path: str, schema: T.StructType) -> None:
 
 
 def read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(path)
+    """All rows of a table, those that streams committed in subfolders included."""
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)

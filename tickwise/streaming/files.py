@@ -50,15 +50,13 @@ MESSAGE_SCHEMA = T.StructType(
         T.StructField("seq", T.LongType()),
     ]
 )
-# Redelivered line copies come back within this span of receive time.
-COPY_WINDOW = "1 hour"
 
 
 def line_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
     from tickwise.streaming.ticks import parquet_stream
 
     raw = parquet_stream(spark, LINE_SCHEMA, path, files_per_trigger)
-    return raw.withWatermark("received_at", COPY_WINDOW).dropDuplicatesWithinWatermark(LINE_ID)
+    return raw.dropDuplicates(LINE_ID)
 
 
 class CsvFeedLanding:
@@ -177,7 +175,9 @@ class PositionalLanding:
         commit(spark, self.root, batch_id, write)
 
     def ticks_stream(self, spark: SparkSession) -> DataFrame:
-        return spark.readStream.schema(TICK_SCHEMA).parquet(f"{self.root}/batches/*/ticks")
+        from tickwise.streaming.ticks import ANY_AGE
+
+        return spark.readStream.schema(TICK_SCHEMA).option("maxFileAge", ANY_AGE).parquet(f"{self.root}/batches/*/ticks")
 
     def ticks(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(TICK_SCHEMA).parquet(f"{self.root}/batches/*/ticks")

@@ -1,8 +1,8 @@
 """The tick stage of the streams: consume the topic, validate, stamp, land.
 
 The tick topic is read as a stream from its earliest offset.  Redelivered
-copies are dropped with streaming de-duplication on (partition, offset),
-whose state expires with a watermark on publish time.  Each micro-batch is
+copies are dropped with streaming de-duplication on (partition, offset).  Its
+state never expires, so a partition may lag by any time without losing messages.  Each micro-batch is
 then decoded and checked, and every valid tick is stamped with the
 event-time watermark in force when it arrived: the largest event time among
 all earlier-arrived ticks, over all symbols, minus the delay.  That watermark
@@ -74,15 +74,16 @@ MAX_SCHEMA = T.StructType(
     ]
 )
 
-# Redelivered copies come back within this span of publish time.
-COPY_WINDOW = "1 hour"
+# Files keep their own modification times when they are copied in, and by default
+# the file source skips those a week older than the newest.
+ANY_AGE = "36500d"
 
 
 def parquet_stream(
     spark: SparkSession, schema: T.StructType, path: str, files_per_trigger: int | None = None
 ) -> DataFrame:
     """A stream over a folder of Parquet files, or over one Parquet file."""
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_AGE)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     fs, p = fs_path(spark, path)
@@ -113,7 +114,8 @@ def kafka_stream(spark: SparkSession, servers: str, topic: str) -> DataFrame:
 
 
 def distinct_stream(raw: DataFrame) -> DataFrame:
-    return raw.withWatermark("timestamp", COPY_WINDOW).dropDuplicatesWithinWatermark(MESSAGE_ID)
+    """Each message once, however late its first or any further delivery is."""
+    return raw.dropDuplicates(MESSAGE_ID)
 
 
 class TickLanding:
@@ -219,7 +221,7 @@ class TickLanding:
         return spark.read.schema(QUARANTINE_SCHEMA).parquet(self.quarantine_glob)
 
     def clean_stream(self, spark: SparkSession) -> DataFrame:
-        return spark.readStream.schema(CLEAN_SCHEMA).parquet(self.clean_glob)
+        return spark.readStream.schema(CLEAN_SCHEMA).option("maxFileAge", ANY_AGE).parquet(self.clean_glob)
 
 
 def land_ticks(

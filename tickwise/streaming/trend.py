@@ -29,6 +29,7 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, St
 from tickwise.functions.parsing import window_text
 from tickwise.operators.ema import FAST_SPAN, SLOW_SPAN, TRADE_LABELS
 from tickwise.sources.feed import ARRIVAL_COLUMNS
+from tickwise.streaming.commit import commit
 
 TREND_SCHEMA = T.StructType(
     [
@@ -199,6 +200,24 @@ def to_parquet(df: DataFrame, path: str, checkpoint: str, available_now: bool =
     return w.start()
 
 
+def to_table(df: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
+    """Append a stream to a table that batch jobs append to as well.
+
+    Each micro-batch is renamed into the table's folder whole.  The file sink would
+    leave a list of its own files there, and readers would then ignore all others.
+    """
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        commit(batch.sparkSession, path, batch_id, batch.write.parquet)
+
+    return (
+        df.writeStream.foreachBatch(append)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
 def to_console(df: DataFrame, rows: int = 20) -> StreamingQuery:
     """Print each micro-batch's new rows, for watching a stream by eye."""
     return df.writeStream.format("console").option("numRows", rows).option("truncate", "false").start()
