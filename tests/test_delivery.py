@@ -3,11 +3,14 @@
 import datetime as dt
 import json
 import os
+import string
+from collections import Counter
 from pathlib import Path
 
 import pyspark.sql.functions as F
 
 from tickwise.functions.text import csv_fields, json_fields, json_object
+from tickwise.plans import history, streams, trend
 from tickwise.plans.streams import TickStreams
 from tickwise.sinks import tables
 from tickwise.streaming.trend import to_table
@@ -61,3 +64,32 @@ def test_batch_and_stream_appends_stay_readable(spark, tmp_path):
     to_table(spark.readStream.schema(schema).parquet(source), table, f"{tmp_path}/progress").awaitTermination()
     tables.append(rows[2], table, schema)
     assert sorted(r.symbol for r in tables.read(spark, table, schema).collect()) == ["first", "second", "third"]
+
+
+def test_streams_resume_from_their_folder(spark, odd, tmp_path):
+    tables_dir, feed = f"{tmp_path}/tables", spark.read.parquet(f"{odd}/feed_messages.parquet")
+    spark.read.parquet(f"{odd}/chart_points.parquet").write.parquet(f"{tables_dir}/chart_points.parquet")
+    middle = feed.select(F.unix_micros("timestamp").alias("t")).approxQuantile("t", [0.5], 0.0)[0]
+    early = F.unix_micros("timestamp") < middle
+    jobs = {
+        streams.message_stream_source: ["partition", "offset", "value"],
+        streams.stream_price_series_upsert: ["index_name", "doc_id", "last_price"],
+    }
+    for part in (feed.filter(early), feed.filter(~early)):
+        part.coalesce(1).write.mode("append").parquet(f"{tables_dir}/feed_messages.parquet")
+        got = {job: job(spark, tables_dir, f"{tmp_path}/{job.__name__}") for job in jobs}
+    for job, columns in jobs.items():
+        once = job(spark, odd).select(columns)
+        assert got[job].select(columns).exceptAll(once).isEmpty() and once.exceptAll(got[job].select(columns)).isEmpty()
+
+
+def test_price_series_holds_stored_and_new_points_once(spark, odd):
+    stored = [(r.index_name, r.timestamp, r.last_price) for r in spark.read.parquet(f"{odd}/chart_points.parquet").collect()]
+    lower = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
+    ticks = {
+        (r.symbol.translate(lower), r.ts_text, r.price)
+        for r in trend.tick_validate(spark, odd).collect()
+        if r.reject_reason in (None, "bad_time")
+    }
+    got = [(r.index_name, r.timestamp, r.last_price) for r in history.price_series_upsert(spark, odd).collect()]
+    assert Counter(got) == Counter(stored) + Counter(ticks - set(stored))

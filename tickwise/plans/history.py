@@ -72,10 +72,8 @@ def ticker_history(spark: SparkSession, tables_dir: str, store_dir: str | None =
 
 def price_series_upsert(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Merge every symbol's price points into its chart collection."""
-    points = all_points(spark, tables_dir)
     store = open_store(spark, tables_dir, store_dir, "price_series")
-    store.ensure(points.select(F.col("index_name").alias("name")))
-    store.upsert(points)
+    store.upsert(all_points(spark, tables_dir), create=True)
     return store.points()
 
 

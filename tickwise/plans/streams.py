@@ -1,9 +1,8 @@
 """Streaming jobs over the tick topic and the advice topic.
 
-Every job keeps its progress in checkpoints under one run folder and can be
-stopped and restarted at any point.  Run here with ``availableNow`` triggers,
-each query drains what has landed and stops; deployed with processing-time
-triggers, the same queries run continuously.
+Every job keeps its progress in checkpoints under one run folder, ``root``, and can be
+stopped at any point. Called again with the same ``root`` it goes on from there; without
+one it starts a new run. The ``availableNow`` triggers drain what has landed and stop.
 
 The tick stage (``tickwise.streaming.ticks``) parses the topic once; the
 signal branch and the chart branch each follow its landed output with their
@@ -23,7 +22,14 @@ from tickwise.sinks.chart_store import ChartStore
 from tickwise.sinks.messages import LOG_PARTITIONS
 from tickwise.sources.advice import ADVICE_COLUMNS, advice_rows
 from tickwise.streaming.commit import commit
-from tickwise.streaming.ticks import TickLanding, distinct_stream, land_ticks, message_stream, parquet_stream
+from tickwise.streaming.ticks import (
+    FILES_PER_TRIGGER,
+    TickLanding,
+    distinct_stream,
+    land_ticks,
+    message_stream,
+    parquet_stream,
+)
 from tickwise.streaming.trend import (
     closed_bars,
     read_sink,
@@ -37,9 +43,16 @@ from tickwise.functions.parsing import ascii_lower
 
 
 class TickStreams:
-    """The streams of one deployment, all under ``root``."""
+    """The streams of one deployment, all under ``root``.
+
+    ``source`` is a folder of Parquet message files, or a stream of messages such as
+    ``kafka_stream`` gives.  Started again with the same ``root``, every stream goes on
+    where it stopped.
+    """
 
-    def __init__(self, spark: SparkSession, source: str, root: str, files_per_trigger: int | None = None):
+    def __init__(
+        self, spark: SparkSession, source: str | DataFrame, root: str, files_per_trigger: int = FILES_PER_TRIGGER
+    ):
         self.spark = configure_streaming(spark)
         self.source = source
         self.root = root.rstrip("/")
@@ -54,10 +67,15 @@ class TickStreams:
 
     # -- stages ------------------------------------------------------------
 
+    def messages(self) -> DataFrame:
+        """The topic as a stream, each message once."""
+        if isinstance(self.source, DataFrame):
+            return self.source
+        return message_stream(self.spark, self.source, self.files_per_trigger)
+
     def land(self) -> None:
         """Tick stage: validate, stamp and land the messages that have arrived."""
-        msgs = message_stream(self.spark, self.source, self.files_per_trigger)
-        land_ticks(msgs, self.landing, self.ckpt("ticks")).awaitTermination()
+        land_ticks(self.messages(), self.landing, self.ckpt("ticks")).awaitTermination()
 
     def bars(self) -> None:
         bars = closed_bars(self.landing.clean_stream(self.spark))
@@ -129,45 +147,45 @@ class TickStreams:
         q.awaitTermination()
 
 
-def _streams(spark: SparkSession, tables_dir: str, name: str) -> TickStreams:
-    return TickStreams(spark, table_path(tables_dir, "feed_messages"), new_work_dir(spark, name))
+def _streams(spark: SparkSession, tables_dir: str, name: str, root: str | None) -> TickStreams:
+    return TickStreams(spark, table_path(tables_dir, "feed_messages"), root or new_work_dir(spark, name))
 
 
-def message_stream_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+def message_stream_source(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """The tick topic consumed as a stream, each message once."""
-    s = _streams(spark, tables_dir, "message_source")
-    msgs = message_stream(spark, s.source).select("partition", "offset", "timestamp", "key", "value")
+    s = _streams(spark, tables_dir, "message_source", root)
+    msgs = s.messages().select("partition", "offset", "timestamp", "key", "value")
     to_parquet(msgs, s.out("messages"), s.ckpt("messages")).awaitTermination()
     return read_sink(spark, s.out("messages"))
 
 
-def stream_tick_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_tick_validate(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Validate the topic continuously into a clean table and a quarantine."""
-    s = _streams(spark, tables_dir, "tick_validate")
+    s = _streams(spark, tables_dir, "tick_validate", root)
     s.land()
     cols = validate.VALIDATE_COLUMNS
     return s.landing.clean(spark).select(*cols).unionByName(s.landing.quarantine(spark).select(*cols))
 
 
-def stream_tumbling_5m(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_tumbling_5m(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Five-minute bars emitted once per window after the watermark closes it."""
-    s = _streams(spark, tables_dir, "tumbling_5m")
+    s = _streams(spark, tables_dir, "tumbling_5m", root)
     s.land()
     s.bars()
     return read_sink(spark, s.out("bars"))
 
 
-def stream_trend_advice(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_trend_advice(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Buy/Sell signals produced continuously from the tick topic."""
-    s = _streams(spark, tables_dir, "trend_advice")
+    s = _streams(spark, tables_dir, "trend_advice", root)
     s.land()
     s.signals()
     return read_sink(spark, s.out("signals"))
 
 
-def stream_sliding_trend_advice(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_sliding_trend_advice(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Streaming signals over sliding 5-minute windows advancing every minute."""
-    s = _streams(spark, tables_dir, "sliding_trend")
+    s = _streams(spark, tables_dir, "sliding_trend", root)
     s.land()
     s.signals(sliding=True)
     return read_sink(spark, s.out("signals"))
@@ -175,13 +193,14 @@ def stream_sliding_trend_advice(spark: SparkSession, tables_dir: str) -> DataFra
 
 def _store(spark: SparkSession, tables_dir: str, s: TickStreams) -> ChartStore:
     store = ChartStore(spark, s.out("chart_store"))
-    store.load(spark.read.parquet(table_path(tables_dir, "chart_points")))
+    if not tables.exists(spark, f"{store.path}/_SUCCESS"):
+        store.load(spark.read.parquet(table_path(tables_dir, "chart_points")))
     return store
 
 
-def stream_ticker_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_ticker_history(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Keep the watched symbols' chart collections current from the topic."""
-    s = _streams(spark, tables_dir, "ticker_history")
+    s = _streams(spark, tables_dir, "ticker_history", root)
     store = _store(spark, tables_dir, s)
     watch = small(watched_symbols(spark, tables_dir), WATCHLIST_BROADCAST_ROWS)
     store.ensure(watch.select(F.col("index_name").alias("name")))
@@ -190,18 +209,18 @@ def stream_ticker_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.points()
 
 
-def stream_price_series_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_price_series_upsert(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Keep every symbol's chart collection current from the topic."""
-    s = _streams(spark, tables_dir, "price_series")
+    s = _streams(spark, tables_dir, "price_series", root)
     store = _store(spark, tables_dir, s)
     s.land()
     s.charts(store, None)
     return store.points()
 
 
-def stream_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_fanout(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """One parse of the topic feeding the signal branch and the chart branch."""
-    s = _streams(spark, tables_dir, "fanout")
+    s = _streams(spark, tables_dir, "fanout", root)
     store = _store(spark, tables_dir, s)
     watch = small(watched_symbols(spark, tables_dir), WATCHLIST_BROADCAST_ROWS)
     store.ensure(watch.select(F.col("index_name").alias("name")))
@@ -211,9 +230,9 @@ def stream_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
     return s.landing.clean(spark).select(*validate.VALIDATE_COLUMNS)
 
 
-def stream_ema_document_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_ema_document_sink(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Append streaming signals to the EMA document table, each once."""
-    s = _streams(spark, tables_dir, "ema_documents")
+    s = _streams(spark, tables_dir, "ema_documents", root)
     path = s.out("ema_documents")
     tables.ensure_table(spark, path, tables.EMA_DOCUMENT_SCHEMA)
     s.land()
@@ -221,19 +240,19 @@ def stream_ema_document_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.read(spark, path, tables.EMA_DOCUMENT_SCHEMA)
 
 
-def advice_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
+def advice_publish(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Publish each streaming signal on the advice log, keyed by symbol."""
-    s = _streams(spark, tables_dir, "advice_publish")
+    s = _streams(spark, tables_dir, "advice_publish", root)
     s.land()
     path = s.out("advice_log")
     s.advice_log(path)
     return spark.read.parquet(f"{path}/batches/*/messages").select("key", "window_start", "value")
 
 
-def stream_advisory_feed_read(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_advisory_feed_read(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Follow the advice topic and keep typed advice rows."""
     configure_streaming(spark)
-    root = new_work_dir(spark, "advisory_feed")
+    root = root or new_work_dir(spark, "advisory_feed")
     from tickwise.sources.feed import FEED_SCHEMA
 
     raw = parquet_stream(spark, FEED_SCHEMA, table_path(tables_dir, "advice_messages"))
@@ -248,24 +267,24 @@ def _foreach(df: DataFrame, fn, checkpoint: str) -> None:
     ).start().awaitTermination()
 
 
-def stream_csv_to_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_csv_to_feed(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Publish CSV rows as messages while files land, each row once."""
     from tickwise.streaming.files import CsvFeedLanding, line_stream
 
     configure_streaming(spark)
-    root = new_work_dir(spark, "csv_feed_stream")
+    root = root or new_work_dir(spark, "csv_feed_stream")
     landing = CsvFeedLanding(f"{root}/feed")
     _foreach(line_stream(spark, table_path(tables_dir, "tick_lines")), landing, f"{root}/_checkpoints/feed")
     return landing.messages(spark)
 
 
-def stream_breakout_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_breakout_report(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """The file-based breakout report as a stream with a zero-delay arrival-time watermark."""
     from tickwise.operators.ema import BREAKOUT_LABELS
     from tickwise.streaming.files import PositionalLanding, line_stream
 
     configure_streaming(spark)
-    root = new_work_dir(spark, "breakout_stream")
+    root = root or new_work_dir(spark, "breakout_stream")
     landing = PositionalLanding(f"{root}/ticks")
     _foreach(line_stream(spark, table_path(tables_dir, "tick_lines")), landing, f"{root}/_checkpoints/ticks")
     on_time = landing.ticks_stream(spark).withColumn("reject_reason", F.lit(None).cast("string"))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickwise.sinks.tables import exists
+from tickwise.sinks.tables import exists, written
 
 POINT_SCHEMA = T.StructType(
     [
@@ -30,6 +30,7 @@ POINT_SCHEMA = T.StructType(
 COLLECTION_SCHEMA = T.StructType(
     [T.StructField("name", T.StringType()), T.StructField("created_at", T.TimestampType())]
 )
+NAMED_COLLECTIONS = 1000  # collections listed by name when stored points are looked up
 STORE_COLUMNS = ["index_name", "doc_id", "timestamp", "last_price", "indexed_at"]
 
 
@@ -77,15 +78,29 @@ class ChartStore:
     def new_points(self, points: DataFrame) -> DataFrame:
         """The points (index_name, doc_id, timestamp, last_price) not yet stored.
 
-        Only the collections the points go to are read: the semi-join on the
-        partition column lets Spark prune the store's other collections.
+        Only the collections the points go to are read.  A moderate number of them is
+        named in the scan's partition filter; beyond that they are semi-joined.
         """
-        fresh = points.dropDuplicates(["index_name", "doc_id"])
-        targets = fresh.select("index_name").distinct()
-        stored = self.points().select("index_name", "doc_id").join(targets, "index_name", "left_semi")
-        return fresh.join(stored, ["index_name", "doc_id"], "left_anti")
-
-    def upsert(self, points: DataFrame) -> None:
-        """Append the points whose doc_id is not yet in their collection."""
-        new = self.new_points(points).withColumn("indexed_at", F.current_timestamp())
-        new.select(*STORE_COLUMNS).write.mode("append").partitionBy("index_name").parquet(self.path)
+        targets = points.select("index_name").distinct()
+        names = [r["index_name"] for r in targets.limit(NAMED_COLLECTIONS + 1).collect()]
+        stored = self.points().select("index_name", "doc_id")
+        if len(names) <= NAMED_COLLECTIONS:
+            stored = stored.filter(F.col("index_name").isin(names))
+        else:
+            stored = stored.join(targets, "index_name", "left_semi")
+        return points.join(stored, ["index_name", "doc_id"], "left_anti")
+
+    def upsert(self, points: DataFrame, create: bool = False) -> None:
+        """Append the points whose doc_id is not yet in their collection.
+
+        With ``create`` collections that are missing are recorded first.  The points are
+        computed once.  Each collection's new points are written by one task, or by
+        several if they are many.
+        """
+        with written(points.dropDuplicates(["index_name", "doc_id"]), "new_points") as fresh:
+            if create:
+                self.ensure(fresh.select(F.col("index_name").alias("name")))
+            new = self.new_points(fresh).withColumn("indexed_at", F.current_timestamp())
+            new.select(*STORE_COLUMNS).hint("rebalance", F.col("index_name")).write.mode("append").partitionBy(
+                "index_name"
+            ).parquet(self.path)

@@ -29,8 +29,8 @@ def publish(msgs: DataFrame, path: str, partitions: int = LOG_PARTITIONS) -> Non
 
 
 def publish_kafka(msgs: DataFrame, servers: str, topic: str) -> None:
-    """Write messages to a Kafka topic, keyed by symbol."""
-    msgs.select("key", "value").write.format("kafka").option("kafka.bootstrap.servers", servers).option(
+    """Write messages to a Kafka topic, each key's in seq order."""
+    msgs.repartition("key").sortWithinPartitions("seq").select("key", "value").write.format("kafka").option("kafka.bootstrap.servers", servers).option(
         "topic", topic
     ).save()
 

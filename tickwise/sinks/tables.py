@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tickwise.session import new_work_dir
+
 EMA_DOCUMENT_SCHEMA = T.StructType(
     [
         T.StructField("symbol", T.StringType()),
@@ -39,6 +44,22 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+@contextmanager
+def written(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """``df`` as a table in the work folder, for steps that read it more than once.
+
+    The table is removed at the end of the block.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, name)
+    df.write.parquet(path)
+    try:
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        fs, p = fs_path(spark, path)
+        fs.delete(p, True)
+
+
 def ensure_table(spark: SparkSession, path: str, schema: T.StructType) -> bool:
     """Create an empty table with ``schema`` at ``path`` unless one exists.
 

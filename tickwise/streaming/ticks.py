@@ -20,7 +20,6 @@ at all, and a replayed batch whose folder exists is skipped.
 from __future__ import annotations
 
 import logging
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +29,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tickwise.operators import lateness, validate
 from tickwise.operators.bars import window_end
 from tickwise.sources.feed import FEED_SCHEMA, MESSAGE_ID
-from tickwise.sinks.tables import fs_path, exists
+from tickwise.sinks.tables import exists, fs_path, written
+from tickwise.streaming.commit import commit, committed
 
 log = logging.getLogger(__name__)
 
@@ -78,6 +78,10 @@ MAX_SCHEMA = T.StructType(
 # the file source skips those a week older than the newest.
 ANY_AGE = "36500d"
 
+# A first run over a long backlog proceeds in batches of this size.
+FILES_PER_TRIGGER = 1_000
+MESSAGES_PER_TRIGGER = 50_000_000
+
 
 def parquet_stream(
     spark: SparkSession, schema: T.StructType, path: str, files_per_trigger: int | None = None
@@ -98,13 +102,16 @@ def message_stream(spark: SparkSession, path: str, files_per_trigger: int | None
     return distinct_stream(parquet_stream(spark, FEED_SCHEMA, path, files_per_trigger))
 
 
-def kafka_stream(spark: SparkSession, servers: str, topic: str) -> DataFrame:
+def kafka_stream(
+    spark: SparkSession, servers: str, topic: str, messages_per_trigger: int = MESSAGES_PER_TRIGGER
+) -> DataFrame:
     """The live topic, from the earliest offsets (needs the Kafka connector)."""
     raw = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", servers)
         .option("subscribe", topic)
         .option("startingOffsets", "earliest")
+        .option("maxOffsetsPerTrigger", messages_per_trigger)
         .load()
         .select(
             F.col("key").cast("string"), F.col("value").cast("string"), "topic", "partition", "offset", "timestamp"
@@ -150,43 +157,37 @@ class TickLanding:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        final = f"{self.root}/batches/{batch_id:012d}"
-        if exists(spark, final):
+        if committed(spark, self.root, batch_id):
             return
-        staging = f"{self.root}/_staging/{batch_id:012d}-{uuid.uuid4().hex}"
-        batch = batch.persist()
-        checked = validate.check(validate.normalize(batch))
-        valid = validate.valid_ticks(checked)
-        stamped = lateness.with_prior_max(valid)
+        rejected = F.col("reject_reason") != F.lit(validate.BAD_TIME)
+        checked = validate.check(validate.normalize(batch)).select(
+            *validate.CHECKED_COLUMNS, F.when(rejected, F.col("value")).alias("value")
+        )
+        with written(checked, "checked_ticks") as ticks:
+            commit(spark, self.root, batch_id, lambda staging: self._land(ticks, batch_id, staging))
+
+    def _land(self, checked: DataFrame, batch_id: int, staging: str) -> None:
+        """Write a batch's clean ticks, its quarantine and its running maximum."""
+        spark = checked.sparkSession
         carried = F.lit(self.carried_max(spark, batch_id)).cast("timestamp")
-        stamped = stamped.withColumn("prior_max", F.greatest(F.col("prior_max"), carried))
-        wm = F.col("prior_max") - F.make_dt_interval(secs=F.lit(self.delay))
+        bid = F.lit(batch_id).cast("long")
+        stamped = lateness.with_prior_max(validate.valid_ticks(checked))
+        wm = F.greatest(F.col("prior_max"), carried) - F.make_dt_interval(secs=F.lit(self.delay))
         stamped = stamped.withColumn("watermark", wm).withColumn(
             "late", F.coalesce(window_end(F.col("event_time"), self.window) <= F.col("watermark"), F.lit(False))
         )
-        bid = F.lit(batch_id).cast("long").alias("batch_id")
-        clean_valid = stamped.select(*[c for c in CLEAN_SCHEMA.fieldNames() if c != "batch_id"], bid)
-        timeless = checked.filter(F.col("reject_reason") == F.lit(validate.BAD_TIME)).select(
-            "partition",
-            "offset",
-            "timestamp",
-            "symbol",
-            "sec_type",
-            "ts_text",
-            "event_time",
-            "price",
-            "reject_reason",
-            F.lit(None).cast("timestamp").alias("watermark"),
-            F.lit(False).alias("late"),
-            bid,
-        )
-        clean_valid.unionByName(timeless).write.parquet(f"{staging}/clean")
-        rejects = checked.filter(
-            F.col("reject_reason").isNotNull() & (F.col("reject_reason") != F.lit(validate.BAD_TIME))
+        timeless = checked.filter(F.col("reject_reason") == F.lit(validate.BAD_TIME)).withColumns(
+            {"watermark": F.lit(None).cast("timestamp"), "late": F.lit(False)}
         )
-        rejects.select(*[c for c in QUARANTINE_SCHEMA.fieldNames() if c != "batch_id"], bid).write.parquet(
-            f"{staging}/quarantine"
+        clean, quarantine = (
+            df.withColumn("batch_id", bid).select(*schema.fieldNames())
+            for df, schema in (
+                (stamped.unionByName(timeless, allowMissingColumns=True), CLEAN_SCHEMA),
+                (checked.filter(F.col("reject_reason") != F.lit(validate.BAD_TIME)), QUARANTINE_SCHEMA),
+            )
         )
+        clean.write.parquet(f"{staging}/clean")
+        quarantine.write.parquet(f"{staging}/quarantine")
         # One row per batch: the running maximum for the next batch, and how
         # many ticks were late or rejected, read back from the staged files.
         landed = spark.read.parquet(f"{staging}/clean").agg(
@@ -196,19 +197,10 @@ class TickLanding:
         rejected = spark.read.parquet(f"{staging}/quarantine").count()
         spark.createDataFrame(
             [(batch_id, landed["m"], landed["late_ticks"], rejected)], MAX_SCHEMA
-        ).select(
-            "batch_id",
-            F.greatest(F.col("max_event_time"), carried).alias("max_event_time"),
-            "late_ticks",
-            "rejected",
-        ).coalesce(1).write.parquet(f"{staging}/max")
+        ).withColumn("max_event_time", F.greatest(F.col("max_event_time"), carried)).coalesce(1).write.parquet(
+            f"{staging}/max"
+        )
         log.info("batch %d: %d ticks late, %d messages rejected", batch_id, landed["late_ticks"], rejected)
-        batch.unpersist()
-        fs, src = fs_path(spark, staging)
-        _, dst = fs_path(spark, final)
-        fs.mkdirs(dst.getParent())
-        if not fs.rename(src, dst):
-            raise RuntimeError(f"could not commit batch {batch_id}")
 
     def batch_stats(self, spark: SparkSession) -> DataFrame:
         """Per landed batch: running maximum event time, late ticks, rejected messages."""

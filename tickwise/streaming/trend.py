@@ -130,43 +130,32 @@ def closed_bars(
 
 def sliding_closed_bars(
     clean_ticks: DataFrame,
-    size_minutes: int = 5,
-    slide_minutes: int = 1,
+    size: str = "5 minutes",
+    slide: str = "1 minute",
     delay: str = "10 seconds",
     order=ARRIVAL_COLUMNS,
 ) -> DataFrame:
-    """Sliding bars as one tumbling aggregation per window offset.
+    """Bars over sliding windows, emitted once their window has closed.
 
-    A tick belongs to one window of each offset.  It is left out of that
-    window alone when the window had closed at the tick's arrival (its end at
-    or before the tick's watermark), and still counts in its open windows.
+    A tick belongs to several windows. It is left out of those that had closed at its
+    arrival (their end at or before the tick's watermark) and counts in the others.
     """
     arrival = F.struct(*[F.col(c) for c in order])
-    ticks = clean_ticks.filter(F.col("reject_reason").isNull())
-    size_us = size_minutes * 60 * 1_000_000
-    parts = []
-    for k in range(0, size_minutes, slide_minutes):
-        shift = k * 60 * 1_000_000
-        t = F.unix_micros("event_time") - F.lit(shift)
-        end = F.timestamp_micros((F.floor(t / F.lit(size_us)) + F.lit(1)) * F.lit(size_us) + F.lit(shift))
-        open_for_tick = F.col("watermark").isNull() | (end > F.col("watermark"))
-        agg = (
-            ticks.filter(open_for_tick)
-            .withWatermark("event_time", delay)
-            .groupBy("symbol", F.window("event_time", f"{size_minutes} minutes", startTime=f"{k} minutes").alias("w"))
-            .agg(
-                F.min_by("price", arrival).alias("open"),
-                F.max_by("price", arrival).alias("close"),
-                F.count(F.lit(1)).alias("ticks"),
-            )
-        )
-        parts.append(
-            agg.select("symbol", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "open", "close", "ticks")
+    pairs = (
+        clean_ticks.filter(F.col("reject_reason").isNull())
+        .withWatermark("event_time", delay)
+        .select("symbol", "price", "watermark", arrival.alias("arrival"), F.window("event_time", size, slide).alias("w"))
+        .filter(F.col("watermark").isNull() | (F.col("w.end") > F.col("watermark")))
+    )
+    return (
+        pairs.groupBy("symbol", "w")
+        .agg(
+            F.min_by("price", "arrival").alias("open"),
+            F.max_by("price", "arrival").alias("close"),
+            F.count(F.lit(1)).alias("ticks"),
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        .select("symbol", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "open", "close", "ticks")
+    )
 
 
 def streaming_trends(bars: DataFrame, **kwargs) -> DataFrame:
