@@ -169,7 +169,8 @@ def train_quality(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -
         yield pd.DataFrame({"sums": [total.tobytes()]})
 
     sums = np.zeros_like(index)
-    for row in sample.select("text").coalesce(8).mapInPandas(contexts, "sums binary").toLocalIterator():
+    partial = saved(sample.select("text").coalesce(8).mapInPandas(contexts, "sums binary"), "contexts")
+    for row in partial.toLocalIterator():  # one at a time: each holds a number per word and dimension
         sums += np.frombuffer(row["sums"], np.float32).reshape(index.shape)
     model.vectors = _unit(_unit(index) + _unit(sums)).astype(np.float32)
 
