@@ -10,7 +10,7 @@ from pathlib import Path
 import pyspark.sql.functions as F
 
 from tickwise.functions.text import csv_fields, json_fields, json_object
-from tickwise.plans import history, streams, trend
+from tickwise.plans import files, history, streams, trend
 from tickwise.plans.streams import TickStreams
 from tickwise.sinks import tables
 from tickwise.streaming.trend import to_table
@@ -93,3 +93,11 @@ def test_price_series_holds_stored_and_new_points_once(spark, odd):
     }
     got = [(r.index_name, r.timestamp, r.last_price) for r in history.price_series_upsert(spark, odd).collect()]
     assert Counter(got) == Counter(stored) + Counter(ticks - set(stored))
+
+
+def test_published_messages_follow_file_and_line_order(spark, odd):
+    feed = sorted(files.csv_to_feed(spark, odd).collect(), key=lambda r: (r.file_path, r.line_no))
+    numbers = [r.seq for r in feed]
+    assert numbers and all(a < b for a, b in zip(numbers, numbers[1:]))
+    log = files.message_publish(spark, odd).collect()
+    assert sorted((r.seq, r.key, r.value) for r in log) == [(r.seq, r.key, r.value) for r in feed]
