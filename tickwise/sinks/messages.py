@@ -21,9 +21,13 @@ def keyed(msgs: DataFrame, partitions: int = LOG_PARTITIONS) -> DataFrame:
 
 
 def publish(msgs: DataFrame, path: str, partitions: int = LOG_PARTITIONS) -> None:
-    """Append messages (key, value, seq) to the log folder at ``path``."""
+    """Append messages (key, value, seq) to the log folder at ``path``.
+
+    Tasks take ranges of (partition, offset), so a partition with most of the messages
+    becomes several files, each in order and none overlapping another.
+    """
     k = keyed(msgs, partitions)
-    k.repartition(partitions, "partition").sortWithinPartitions("partition", "offset").write.mode(
+    k.repartitionByRange("partition", "offset").sortWithinPartitions("partition", "offset").write.mode(
         "append"
     ).partitionBy("partition").parquet(path)
 
