@@ -30,8 +30,8 @@ ADVICE_COLUMNS = [
 
 
 def advice_rows(messages: DataFrame) -> DataFrame:
-    d = messages.select("partition", "offset", json_fields(F.col("value")).alias("_raw"))
-    d = d.select("partition", "offset", last_wins(F.col("_raw")).alias("_m"))
+    d = messages.select("timestamp", "partition", "offset", json_fields(F.col("value")).alias("_raw"))
+    d = d.select("timestamp", "partition", "offset", last_wins(F.col("_raw")).alias("_m"))
     fm = F.col("_m")
     old = F.coalesce(F.map_contains_key(fm, F.lit("type")), F.lit(False))
     symbol = F.when(old, field(fm, "timestamp")).otherwise(field(fm, "symbol"))
@@ -47,6 +47,7 @@ def advice_rows(messages: DataFrame) -> DataFrame:
         return F.when(~corrupt, c)
 
     return d.select(
+        "timestamp",
         "partition",
         "offset",
         keep(symbol).alias("symbol"),
