@@ -173,6 +173,21 @@ def test_secrets_are_confirmed_by_structure():
     assert secrets.mask("a token=abcdef b") == "a [assign] b" and secrets.mask(None) is None and kinds("") == []
 
 
+# The keys below have the structure of real ones, but are made up for this test.
+def test_unpadded_keys_end_where_their_length_says():
+    ed25519 = bytes.fromhex("302e020100300506032b657004220420") + bytes(range(32))
+    rsa = b"\x30\x82\x00\xc5\x02\x01\x00" + b"".join(b"\x02\x16" + bytes([5] * 22) for _ in range(8)) + b"\x04\x00"
+    openssh = secrets.OPENSSH + b"\0\0\0\x04none" * 2 + b"\0\0\0\0" + b"\0\0\0\x01" + b"\0\0\0\x20" + bytes(32) + b"\0\0\0\x26" + bytes(38)
+    for key in (ed25519, rsa, openssh):
+        assert len(key) % 3 == 0
+        body = base64.encodebytes(key).decode().strip() if len(key) < 57 else "\n".join(re.findall(".{1,64}", base64.b64encode(key).decode()))
+        for before, after in (("-----BEGIN PRIVATE KEY-----\n", "\n-----END PRIVATE KEY-----\n"), ("", "\nthen words"), ("", "\r\nword"), ("x" * 45 + "\n", "")):
+            found = [s for s in secrets.find_secrets(before + body + after) if s[0] == "key"]
+            assert found == [("key", len(before), len(before + body))]
+            assert secrets.mask(before + body + after) == before + "[key]" + after
+        assert len(secrets.find_secrets(f"{body}\n{body}\n")) == 2
+
+
 def test_repeated_passages_keep_their_first_occurrence(spark):
     passage = "One fine day came. Then it rained for hours. Nobody went outside at all. "
     rows = [(2, "Start here. " + passage + "End of two."), (1, passage + "End of one."), (3, "Only this. And that."), (4, None), (5, ""), (6, " ".join(f"x{i}" for i in range(70))), (7, " ".join(f"x{i}" for i in range(70)))]

@@ -10,6 +10,8 @@ import base64
 import binascii
 import json
 import re
+from bisect import bisect_left
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,6 +31,7 @@ ASSIGN_LENGTH, ACCESS_LENGTH = 6, 20
 
 LONG_HEX = re.compile(r"[0-9a-f]{24,}")
 ENCODED = re.compile(r"[A-Za-z0-9+/_-]{40,}(?:\r?\n[A-Za-z0-9+/_-]+)*={0,2}")
+FIRST_LINE = 40  # characters that the first line of an encoded key has at least
 ENCODED_HEX = re.compile(r"(?:[0-9A-Fa-f]{2}){24,}")
 SIGNED = re.compile(r"(eyJ[A-Za-z0-9_-]+)\.(eyJ[A-Za-z0-9_-]+)\.[A-Za-z0-9_-]*")
 OPENSSH = b"openssh-key-v1\x00"
@@ -56,6 +59,23 @@ def _fields(data: bytes) -> list[tuple[int, bytes]] | None:
     return found
 
 
+def _key_size(data: bytes) -> int:
+    """Bytes of the key that ``data`` starts with, by the key's own length fields. 0 if none can start so."""
+    if data.startswith(OPENSSH):
+        at = len(OPENSSH)
+        for _ in range(3):  # cipher, key derivation and its options
+            at += 4 + int.from_bytes(data[at : at + 4])
+        left = int.from_bytes(data[at : at + 4]) + 1  # public keys, and the private part
+        at += 4
+        while left and at < len(data):
+            at, left = at + 4 + int.from_bytes(data[at : at + 4]), left - 1
+        return at
+    if len(data) < 2 or data[0] != SEQUENCE:
+        return 0
+    wide = data[1] & 0x7F if data[1] & 0x80 else 0
+    return 2 + wide + (int.from_bytes(data[2 : 2 + wide]) if wide else data[1])
+
+
 def _is_private_key(data: bytes) -> bool:
     """Whether decoded bytes are a private key: RSA, elliptic-curve, wrapped (PKCS #8) or OpenSSH."""
     if data.startswith(OPENSSH):
@@ -84,6 +104,34 @@ def _base64(text: str) -> bytes | None:
         return None
 
 
+def _encoded_keys(text: str) -> list[tuple[int, int]]:
+    """Spans of the private keys in lines of base64 characters.
+
+    A key starts with a line and ends where its length fields say. Without padding, nothing
+    else parts it from a next line of words or dashes.
+    """
+    lines = list(re.finditer(r"[^\r\n=]+", text))
+    plain = "".join(line[0] for line in lines)
+    starts = list(accumulate((len(line[0]) for line in lines), initial=0))
+    found, done = [], 0
+    for line, at in zip(lines, starts):
+        if at < done or len(line[0]) < FIRST_LINE:
+            continue
+        head = _base64(plain[at : at + FIRST_LINE])
+        if head.startswith(OPENSSH):
+            rest = len(plain) - at
+            head = _base64(plain[at : len(plain) - (rest % 4 == 1)])  # one character alone encodes nothing
+        done = at + (_key_size(head) * 4 + 2) // 3
+        if done == at or not _is_private_key(_base64(plain[at:done]) or b""):
+            done = at
+            continue
+        done = min(done, len(plain))  # an OpenSSH key may be cut short
+        last = bisect_left(starts, done) - 1
+        end = lines[last].start() + done - starts[last]
+        found.append((line.start(), end if text[end:].strip("=") else len(text)))
+    return found
+
+
 def _is_signed_token(match: re.Match) -> bool:
     """Whether a dotted token's header names its algorithm and its body is an object."""
     try:
@@ -103,12 +151,12 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
         found += [("access", *m.span()) for m in ACCESS.finditer(text) if len(m[0]) >= ACCESS_LENGTH]
     found += [("hex", *m.span()) for m in LONG_HEX.finditer(text)]
     for m in ENCODED.finditer(text):
-        data = _base64(m[0])
-        if data and _is_private_key(data):
-            found.append(("key", *m.span()))
+        found += [("key", m.start() + a, m.start() + b) for a, b in _encoded_keys(m[0])]
     for m in ENCODED_HEX.finditer(text):
-        if _is_private_key(bytes.fromhex(m[0])):
-            found.append(("key", *m.span()))
+        data = bytes.fromhex(m[0])
+        size = min(_key_size(data), len(data))
+        if _is_private_key(data[:size]):
+            found.append(("key", m.start(), m.start() + 2 * size))
     if "eyJ" in text:
         found += [("token", *m.span()) for m in SIGNED.finditer(text) if _is_signed_token(m)]
     return sorted(set(found), key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
