@@ -197,6 +197,21 @@ def test_repeated_passages_keep_their_first_occurrence(spark):
     assert all("".join(passages.sentences(t)) == (t or "") for _, t in rows)
 
 
+def test_passages_repeat_wherever_they_start(spark):
+    draw = random.Random(3)
+    words = lambda n: " ".join(f"w{draw.randrange(1000)}" for _ in range(n))
+    rows, shared = [], []
+    for i in range(100):
+        shared.append(words(51))
+        rows += [(i, f"{words(i % 40)} {shared[i]} {words(30)}"), (i + 100, f"{words(draw.randrange(40))} {shared[i]} {words(30)}")]
+    got = {r.doc_id: r for r in passages.remove_repeats(documents(spark, rows)).collect()}
+    texts = dict(rows)
+    for i, passage in enumerate(shared):
+        assert got[i].text == texts[i] and got[i + 100].n_removed > 0
+        before, after = texts[i + 100].split(passage)
+        assert got[i + 100].text.startswith(before) and got[i + 100].text.endswith(after)
+
+
 def labelled(spark, marked):
     draw = random.Random(9)
     words = [f"{a}{b}ing" for a in "bcdfgh" for b in "aeiou"]
