@@ -159,6 +159,16 @@ def test_vector_links_equal_brute_force(spark, monkeypatch):
     assert got[100].component_id == got[0].component_id
 
 
+def test_vectors_link_beside_vectors_of_other_lengths(spark):
+    draw = np.random.default_rng(4)
+    rows = []
+    for i in range(600):
+        one = draw.standard_normal(8 if i % 2 else 16)
+        rows += [(2 * i, one.tolist(), 0), (2 * i + 1, (one + 0.001).tolist(), 0)]
+    got = {r.vec_id: r for r in lattice.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")).collect()}
+    assert all(got[2 * i].n_links >= 1 and got[2 * i].component_id == got[2 * i + 1].component_id for i in range(600))
+
+
 # The keys, tokens and passwords below are made up for this test.
 def test_secrets_are_confirmed_by_structure():
     field = lambda tag, body: bytes([tag, 0x82]) + len(body).to_bytes(2) + body

@@ -42,12 +42,12 @@ def nearest_points(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def cell_codes(unit: np.ndarray) -> np.ndarray:
     """Cells of each unit vector, TABLES x (1 + BLOCKS) to a row: the cell it lies in, and one
-    neighbour per lattice point."""
+    neighbour per lattice point. Vectors of unequal length share no cell."""
     draw = np.random.default_rng(8)
     codes = []
     for _ in range(TABLES):
         mix = draw.integers(1, 1 << 62, (BLOCKS, 8)) * 2 + 1
-        start = draw.integers(1 << 62)
+        start = np.random.default_rng([draw.integers(1 << 62), unit.shape[1]]).integers(1 << 62)
         home, other = [], []
         for block in range(BLOCKS):
             projection = np.random.default_rng(draw.integers(1 << 32)).standard_normal((unit.shape[1], 8))
