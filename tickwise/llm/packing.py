@@ -22,6 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tickwise.llm.bpe import load
 from tickwise.llm.common import configure_text, saved
 from tickwise.session import table_path
 
@@ -30,7 +31,7 @@ VOCABULARY = "byte_bpe_50k.tiktoken"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPECIAL = {"<|endoftext|>": 50256}
 END_OF_DOCUMENT = 0
-BLOCK = 1 << 20  # characters encoded at once
+LONG = 100_000  # characters above which a text is not encoded at once
 
 
 @lru_cache(maxsize=2)
@@ -41,17 +42,16 @@ def load_tokenizer(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL)
 
 
-def encode(tokenizer: tiktoken.Encoding, text: str) -> np.ndarray:
-    """Token ids of a text and the end-of-document id. Very long texts are encoded in
-    blocks that end before a single space, where the split pattern always breaks."""
-    ids, at = [], 0
-    while at < len(text):
-        end = at + BLOCK
-        while end < len(text) and not (text[end] == " " and not text[end + 1 : end + 2].isspace()):
-            end += 1
-        ids.append(np.array(tokenizer.encode(text[at:end], allowed_special="all"), "<u4"))
-        at = end
-    return np.concatenate([*ids, np.array([END_OF_DOCUMENT], "<u4")])
+def encode(path: str, text: str, special: bool = True) -> np.ndarray:
+    """Token ids of a text by a rank file.
+
+    Very long texts are read a window at a time, from the same vocabulary in the .json file
+    beside it: splitting a long run of white space at once would need too much stack.
+    """
+    if len(text) > LONG:
+        return load(path.removesuffix(".tiktoken") + ".json", special).encode(text)
+    tokenizer = load_tokenizer(path)
+    return np.array(tokenizer.encode(text, allowed_special="all") if special else tokenizer.encode_ordinary(text), np.int32)
 
 
 def cut(docs: DataFrame, tokenizer: str, capacity: int, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -64,11 +64,11 @@ def cut(docs: DataFrame, tokenizer: str, capacity: int, key: str = "doc_id", tex
     """
 
     def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, task, seen = load_tokenizer(tokenizer), TaskContext.get().partitionId(), defaultdict(int)
+        task, seen = TaskContext.get().partitionId(), defaultdict(int)
         for batch in batches:
             rows = []
             for row, value in enumerate(batch.column(1)):
-                ids = encode(encoder, value.as_py() or "")
+                ids = np.append(encode(tokenizer, value.as_py() or ""), END_OF_DOCUMENT).astype("<u4")
                 start, end = 0, len(ids) % capacity or min(capacity, len(ids))
                 piece = 0
                 while start < len(ids):
