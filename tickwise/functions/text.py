@@ -8,24 +8,39 @@ from pyspark.sql import functions as F
 FIELD_MAP = "map<string,string>"
 
 # One CSV field at a time, each after a comma (the line gets a leading one):
-# a double-quoted field (with "" as an escaped quote) or a run of anything
-# but commas.  Matching the comma keeps empty fields from being skipped.  The
-# possessive runs need no stack, so a quoted field may have any length.
-_CSV_FIELD = r',("[^"]*+(?:""[^"]*+)*+"(?=,|$)|[^,]*)'
+# a double-quoted part (with "" as an escaped quote) and what follows it, or a run
+# of anything but commas.  Matching the comma keeps empty fields from being skipped.
+# The possessive runs need no stack, so a quoted field may have any length.
+_QUOTED = r'"([^"]*+(?:""[^"]*+)*+)"'
+_CSV_FIELD = rf",({_QUOTED}[^,]*|[^,]*)"
 # What a strict parser refuses: single quotes, NaN and infinities.
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# A number that is a member's value, and all such numbers of an object without nested
+# ones: each match takes the strings and signs before a number as they are.
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?(?=[ \t\r\n]*+[,}])"
+_BARE_NUMBER = r":[ \t\r\n]*+" + _NUMBER
+_NO_NUMBER = r'[^"0-9\[-]*+'
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_NEXT_NUMBER = rf"\G({_NO_NUMBER}(?:{_STRING}{_NO_NUMBER})*+)({_NUMBER})"
+
 
 def json_fields(value: Column) -> Column:
-    """A JSON object body as a map from member name to text; null unless an object.
-    Text after the object makes the body invalid.
+    """A JSON object body as a map from member name to text; null unless one object.
+    Text or a further object after it makes the body invalid.
 
     A string member gives its decoded content, a number or boolean its JSON
-    text, null gives null, and an array or object its JSON text.  A repeated
+    text, null gives null, and an array or object its JSON text.  Numbers stay as they
+    are written, except inside nested values and next to arrays.  A repeated
     name keeps every entry here; see :func:`last_wins`.
     """
     closed = F.btrim(value, F.lit(" \t\r\n")).endswith("}")
-    return F.from_json(F.when(closed, value), FIELD_MAP, _STRICT)
+    # The decoder prints numbers anew, so they are made strings first.
+    quoted = F.regexp_replace(value, _NEXT_NUMBER, '$1"$2"')
+    text = F.when(value.rlike(_BARE_NUMBER) & ~value.rlike(r":[ \t\r\n]*+\{"), quoted).otherwise(value)
+    # Between brackets and before an empty object, a lone object is the first of two.
+    found = F.from_json(F.when(closed, F.concat(F.lit("["), text, F.lit(",{}]"))), f"array<{FIELD_MAP}>", _STRICT)
+    return F.when(F.size(found) == 2, F.get(found, F.lit(0)))
 
 
 def _last_entries(entries: Column) -> Column:
@@ -54,12 +69,15 @@ def field(fields: Column, name: str) -> Column:
 
 def csv_fields(line: Column) -> Column:
     """Split a CSV line into its fields: quoted commas stay inside a field and
-    the surrounding quotes are removed.  Nothing is trimmed."""
+    the surrounding quotes are removed.  Text after a closing quote is part of the
+    field.  A quote that is never closed is an ordinary character.  Nothing is trimmed."""
     raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD), 1)
+    part = lambda x, group: F.regexp_extract(x, f"(?s)^{_QUOTED}(.*)$", group)
+    whole = rf"(?s)^{_QUOTED}.*$"
     return F.transform(
         raw,
         lambda x: F.when(
-            x.rlike(r'^".*"$'), F.replace(F.substring(x, 2, F.length(x) - 2), F.lit('""'), F.lit('"'))
+            x.startswith('"') & x.rlike(whole), F.concat(F.replace(part(x, 1), F.lit('""'), F.lit('"')), part(x, 2))
         ).otherwise(x),
     )
 

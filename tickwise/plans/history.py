@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickwise.functions.parsing import ascii_lower, shortest_decimal
 from tickwise.operators import validate
 from tickwise.session import configure, new_work_dir, table_path
+from tickwise.sinks import bulk
 from tickwise.sinks.chart_store import ChartStore
 from tickwise.sources.feed import read_messages
 
@@ -90,8 +91,15 @@ def bulk_lines(points: DataFrame) -> DataFrame:
     return points.select("index_name", "doc_id", action.alias("action"), document.alias("document"))
 
 
-def index_bulk_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bulk lines for the watched symbols' points not yet in the store export."""
+def index_bulk_lines(spark: SparkSession, tables_dir: str, connect=None) -> DataFrame:
+    """Bulk lines for the watched symbols' points not yet in the store export.
+
+    They are sent to the store behind ``connect``, or to the one that the session's settings
+    name, if any; a refused document fails the job.
+    """
     points = watched_points(spark, tables_dir).dropDuplicates(["index_name", "doc_id"])
     stored = spark.read.parquet(table_path(tables_dir, "chart_points")).select("index_name", "doc_id")
-    return bulk_lines(points.join(stored, ["index_name", "doc_id"], "left_anti"))
+    lines = bulk_lines(points.join(stored, ["index_name", "doc_id"], "left_anti"))
+    if connect := connect or bulk.configured(spark):
+        bulk.send(lines, connect)
+    return lines
