@@ -21,11 +21,13 @@ from tickwise.sinks import tables
 from tickwise.sinks.chart_store import ChartStore
 from tickwise.sinks.messages import LOG_PARTITIONS
 from tickwise.sources.advice import ADVICE_COLUMNS, advice_rows
+from tickwise.streaming.board import SignalBoard, keep_board
 from tickwise.streaming.commit import commit
 from tickwise.streaming.ticks import (
     FILES_PER_TRIGGER,
     TickLanding,
     distinct_stream,
+    kafka_stream,
     land_ticks,
     message_stream,
     parquet_stream,
@@ -41,6 +43,8 @@ from tickwise.streaming.trend import (
 )
 from tickwise.functions.parsing import ascii_lower
 
+TOPIC_SETTINGS = "spark.tickwise.topic"  # .servers and .name of a live tick topic
+
 
 class TickStreams:
     """The streams of one deployment, all under ``root``.
@@ -121,6 +125,13 @@ class TickStreams:
         )
         q.awaitTermination()
 
+    def board(self, show=print) -> SignalBoard:
+        """Board branch: standing advice and latest price per symbol, printing each new signal."""
+        board = SignalBoard(self.out("board"), show)
+        ticks = self.landing.clean_stream(self.spark)
+        keep_board(ticks, streaming_signals(self.trends()), board, self.ckpt("board")).awaitTermination()
+        return board
+
     def advice_log(self, path: str) -> None:
         """Publish signals as JSON messages keyed by symbol, in window order per key."""
         sig = streaming_signals(self.trends())
@@ -147,8 +158,14 @@ class TickStreams:
         q.awaitTermination()
 
 
+def _source(spark: SparkSession, tables_dir: str) -> str | DataFrame:
+    """The live topic that the session's settings name, or else the folder's message files."""
+    servers, topic = (spark.conf.get(f"{TOPIC_SETTINGS}.{key}", None) for key in ("servers", "name"))
+    return kafka_stream(spark, servers, topic) if servers and topic else table_path(tables_dir, "feed_messages")
+
+
 def _streams(spark: SparkSession, tables_dir: str, name: str, root: str | None) -> TickStreams:
-    return TickStreams(spark, table_path(tables_dir, "feed_messages"), root or new_work_dir(spark, name))
+    return TickStreams(spark, _source(spark, tables_dir), root or new_work_dir(spark, name))
 
 
 def message_stream_source(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
@@ -183,6 +200,13 @@ def stream_trend_advice(spark: SparkSession, tables_dir: str, root: str | None =
     return read_sink(spark, s.out("signals"))
 
 
+def stream_signal_board(spark: SparkSession, tables_dir: str, root: str | None = None, show=print) -> DataFrame:
+    """Keep a board of every symbol's standing advice and latest price, and print each new signal."""
+    s = _streams(spark, tables_dir, "signal_board", root)
+    s.land()
+    return s.board(show).current(spark)
+
+
 def stream_sliding_trend_advice(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Streaming signals over sliding 5-minute windows advancing every minute."""
     s = _streams(spark, tables_dir, "sliding_trend", root)
