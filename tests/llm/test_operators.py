@@ -250,3 +250,37 @@ def test_toxicity_on_held_out_documents(spark):
     assert sum(r.toxic == (r.doc_id % 3 == 0) for r in held) >= 0.95 * len(held) > 0
     assert len(graded) == 302 and not any(r.toxic for r in graded if r.doc_id >= 900)
     assert not any(r.toxic for r in toxicity.severity(docs, toxicity.train_severity(docs, labels.limit(0))).collect())
+
+
+def test_clean_text_keeps_its_fragments(spark):
+    texts = [
+        "The U.S.S.R. museum fell in 1991.", "I visited the U.S.S.R. museum with friends.",
+        "Use 10.0.0.1 or 10.0.0.2 with v1.2.3 today.", "We run 10.0.0.1 or 10.0.0.2 with v1.2.3 instead.",
+        "Yes. No. Maybe. He left.", "Yes. No. Maybe. She stayed.",
+    ]
+    got = {r.doc_id: r.text for r in passages.remove_repeats(documents(spark, list(enumerate(texts)))).collect()}
+    assert got == dict(enumerate(texts))
+    assert passages.sentences("At 1.2.3 it broke! Why?\n\nNo idea") == ["At 1.2.3 it broke! ", "Why?\n\n", "No idea"]
+
+
+def test_keys_in_json_strings_are_masked():
+    # A made-up key: nested fields of the right lengths around arbitrary bytes.
+    inner = b"\x02\x01\x00" + b"\x30\x05\x06\x03+ep" + b"\x04\x22\x04\x20" + bytes(range(32))
+    body = base64.b64encode(bytes([0x30, len(inner)]) + inner).decode()
+    for cut, end in (("\\n", "\\n"), ("\\r\\n", "\\r\\n"), ("\n", "\n")):
+        lines = cut.join([body[:48], body[48:]])
+        account = f'{{"type": "service", "private_key": "-----BEGIN PRIVATE KEY-----{cut}{lines}{end}-----END PRIVATE KEY-----{end}"}}'
+        assert secrets.mask(account) == account.replace(lines, "[key]")
+
+
+def test_packed_ids_fill_few_sequences(spark, texts):
+    packed = packing.pack_corpus(documents(spark, texts), capacity=64).collect()
+    lengths = [r.length for r in packed]
+    assert all(len(r.ids) == 4 * r.length for r in packed)
+    filled = {}
+    for r in packed:
+        filled.setdefault(r.sequence_id, []).append((r.offset, r.length))
+    for places in filled.values():
+        assert [o for o, _ in sorted(places)] == [sum(n for _, n in sorted(places)[:i]) for i in range(len(places))]
+    least = max(-(-sum(lengths) // 64), sum(n > 32 for n in lengths))
+    assert least <= len(filled) <= least * 1.05 + 1

@@ -102,7 +102,7 @@ def phrase_matches(docs: DataFrame, tests: DataFrame) -> DataFrame:
     start = F.col("at") - F.col("offset")
     here = F.slice("near", start - F.col("first") + 1, F.size("phrase"))
     return (
-        index.join(sought, "term")
+        index.join(_small(sought), "term")
         .filter(start >= 0)
         .select("h1", "h2", "phrase_id", start.alias("start"), "rank", "lists", F.size("phrase").alias("length"), (here == F.col("phrase")).alias("exact"))
         .groupBy("h1", "h2", "phrase_id", "start")

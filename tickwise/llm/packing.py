@@ -190,14 +190,19 @@ def pack_corpus(docs: DataFrame, tokenizer: str | None = None, capacity: int = 2
     """Tokenize, cut and pack documents. ``tokenizer`` is a rank file that every node can
     read, by default the 50k vocabulary in the folder that TOKENIZER_DIR names.
 
-    Returns (doc_id, piece, start, length, ids_crc32, sequence_id, offset) per piece.
+    Returns (doc_id, piece, start, length, ids, sequence_id, offset) per piece, ids being
+    little-endian 32-bit values; ``sequences`` joins them. Rows that repeat a doc_id are
+    packed each, texts of any length are cut, and null and empty ones are one token.
     """
-    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
-    pieces = saved(cut(docs, tokenizer, capacity), "pieces").withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return pack(pieces, capacity)
+    return pack(saved(cut(docs, tokenizer or default_ranks(), capacity), "pieces"), capacity)
+
+
+def default_ranks() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
 def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents packed into sequences of at most 2048 tokens."""
+    """Where all documents go in sequences of at most 2048 tokens, with a checksum of each piece's ids."""
     configure_text(spark)
-    return pack_corpus(spark.read.parquet(table_path(tables_dir, "documents")))
+    pieces = cut(spark.read.parquet(table_path(tables_dir, "documents")), default_ranks(), 2048)
+    return pack(saved(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), "pieces"), 2048)

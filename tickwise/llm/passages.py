@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 from tickwise.llm.common import configure_text, saved
 from tickwise.session import table_path
 
-RUN = 3  # consecutive sentences that are hashed together
+RUN, SHORTEST = 3, 12  # consecutive sentences that are hashed together, and the words they have at least
 LONG = 20  # words after which a sentence is cut into parts
 WINDOW = 13  # of so many words in a row in a long sentence, one ends a part
 LEAST = 25  # words of a run with parts of sentences. With 2 * WINDOW more, any 51 equal words of long sentences hold an equal run
-SENTENCE = re.compile(r"[^.!?\n]*[.!?\n]+\s*|[^.!?\n]+")
+# A sentence ends with a line, or with marks before white space: not inside 1.2.3 or U.S.S.R.
+SENTENCE = re.compile(r"[^.!?\n]*+(?:[.!?]++(?!\s|\Z)[^.!?\n]*+)*+(?:[.!?]++|\n)?+\s*+")
 WORD = re.compile(r"\s*\S+\s*")
 
 
@@ -53,7 +54,7 @@ def _parts(sentence: str) -> list[str]:
 def _cut(text: str | None) -> tuple[list[str], list[int]]:
     """The parts of a text, and for each whether a sentence ends with it (1 or 0)."""
     parts, closing = [], []
-    for sentence in SENTENCE.findall(text or ""):
+    for sentence in filter(None, SENTENCE.findall(text or "")):
         found = _parts(sentence)
         parts += found
         closing += [0] * (len(found) - 1) + [1]
@@ -67,7 +68,7 @@ def sentences(text: str | None) -> list[str]:
 
 def _runs(plain: list[str], closing: list[int]) -> list[tuple[int, int]]:
     """Runs of parts (first, end), by their first: from every part the shortest run of three whole
-    sentences, or of 25 words if it holds parts of sentences. Where no such run ends with a
+    sentences with 12 words or more, or of 25 words if it holds parts of sentences. Where no such run ends with a
     sentence, the shortest one that does is added, so that a repeated sentence goes to its end."""
     closed = list(accumulate(closing, initial=0))
     words = list(accumulate((p.count(" ") + 1 for p in plain), initial=0))
@@ -76,8 +77,8 @@ def _runs(plain: list[str], closing: list[int]) -> list[tuple[int, int]]:
         inside = first > 0 and not closing[first - 1]
         before = end
         while end <= len(plain):
-            ended = closed[end] - closed[first]
-            if ended - inside >= RUN or (inside or ended < end - first) and words[end] - words[first] >= LEAST:
+            ended, length = closed[end] - closed[first], words[end] - words[first]
+            if ended - inside >= RUN and length >= SHORTEST or (inside or ended < end - first) and length >= LEAST:
                 break
             end += 1
         if runs:
@@ -118,7 +119,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     """Remove every repeated passage but its first occurrence, by key and then by position.
 
     Returns (key, text, n_sentences, n_removed). Null texts stay null; texts of fewer than
-    three sentences stay as they are. Rows that repeat a key, or have none, count as one
+    three sentences or twelve words stay as they are, and no shorter passage is removed. Rows that repeat a key, or have none, count as one
     document and keep what they share. Other columns are ignored.
     """
 

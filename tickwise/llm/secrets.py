@@ -30,7 +30,9 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 ASSIGN_LENGTH, ACCESS_LENGTH = 6, 20
 
 LONG_HEX = re.compile(r"[0-9a-f]{24,}")
-ENCODED = re.compile(r"[A-Za-z0-9+/_-]{40,}(?:\r?\n[A-Za-z0-9+/_-]+)*={0,2}")
+# Lines of base64 characters. Inside JSON strings, a line break is written \n or \r\n.
+ENCODED = re.compile(r"(?:\\[rn])*+[A-Za-z0-9+/_-]{40,}(?:(?:\r?\n|(?:\\r)?\\n)[A-Za-z0-9+/_-]+)*={0,2}")
+LINE = re.compile(r"(?:\\[rn])*+([A-Za-z0-9+/_-]+)")
 FIRST_LINE = 40  # characters that the first line of an encoded key has at least
 ENCODED_HEX = re.compile(r"(?:[0-9A-Fa-f]{2}){24,}")
 SIGNED = re.compile(r"(eyJ[A-Za-z0-9_-]+)\.(eyJ[A-Za-z0-9_-]+)\.[A-Za-z0-9_-]*")
@@ -110,12 +112,12 @@ def _encoded_keys(text: str) -> list[tuple[int, int]]:
     A key starts with a line and ends where its length fields say. Without padding, nothing
     else parts it from a next line of words or dashes.
     """
-    lines = list(re.finditer(r"[^\r\n=]+", text))
-    plain = "".join(line[0] for line in lines)
-    starts = list(accumulate((len(line[0]) for line in lines), initial=0))
+    lines = list(LINE.finditer(text))
+    plain = "".join(line[1] for line in lines)
+    starts = list(accumulate((len(line[1]) for line in lines), initial=0))
     found, done = [], 0
     for line, at in zip(lines, starts):
-        if at < done or len(line[0]) < FIRST_LINE:
+        if at < done or len(line[1]) < FIRST_LINE:
             continue
         head = _base64(plain[at : at + FIRST_LINE])
         if head.startswith(OPENSSH):
@@ -127,8 +129,8 @@ def _encoded_keys(text: str) -> list[tuple[int, int]]:
             continue
         done = min(done, len(plain))  # an OpenSSH key may be cut short
         last = bisect_left(starts, done) - 1
-        end = lines[last].start() + done - starts[last]
-        found.append((line.start(), end if text[end:].strip("=") else len(text)))
+        end = lines[last].start(1) + done - starts[last]
+        found.append((line.start(1), end if text[end:].strip("=") else len(text)))
     return found
 
 
