@@ -11,7 +11,7 @@ The running maximum over arrival order is computed in blocks of publish time
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.operators.bars import window_end
@@ -63,6 +63,14 @@ def stamp(
     )
 
 
+def closed_windows(event_time: Column, watermark: Column, size_seconds: int, slide_seconds: int) -> Column:
+    """How many of the sliding windows that hold a tick had closed when it arrived."""
+    slide = slide_seconds * 1_000_000
+    first_end = (F.floor(F.unix_micros(event_time) / F.lit(slide)) + 1) * F.lit(slide)
+    closed = F.floor((F.unix_micros(watermark) - first_end) / F.lit(slide)) + 1
+    return F.coalesce(F.least(F.greatest(closed, F.lit(0)), F.lit(size_seconds // slide_seconds)), F.lit(0)).cast("long")
+
+
 def lateness_summary(ticks: DataFrame, threshold_ms: int = 10_000, accuracy: int = 10_000) -> DataFrame:
     """Per symbol: ticks, ticks later than the threshold, the largest lateness
     and approximate p50/p90/p99, all in milliseconds.

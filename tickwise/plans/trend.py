@@ -201,15 +201,16 @@ def late_tick_drop(spark: SparkSession, tables_dir: str) -> DataFrame:
 def trend_advice_late_drop(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Signals with the stream's late-tick drop on, for auditing live output.
 
-    The number of dropped ticks is observed on the stamped ticks and logged
-    when the result is computed.
+    The number of ticks dropped as late is logged.  It is observed while the bars of the
+    other ticks are written.
     """
-    obs = Observation("late_ticks")
-    s = stamped_ticks(spark, tables_dir).observe(obs, F.count_if(F.col("late")).alias("late_ticks"))
-    kept = s.filter(~F.col("late"))
-    out = signals(ema_scan(bars(kept, ARRIVAL_COLUMNS, counts=False)))
-    out.late_tick_observation = obs
-    return out
+    dropped = Observation("late_ticks")
+    ticks = stamped_ticks(spark, tables_dir).observe(dropped, F.count_if(F.col("late")).alias("ticks"))
+    path = f"{new_work_dir(spark, 'on_time_bars')}/bars"
+    on_time = bars(ticks.filter(~F.col("late")), ARRIVAL_COLUMNS, counts=False)
+    on_time.write.parquet(path)
+    log.info("%d ticks dropped as late", dropped.get["ticks"])
+    return signals(ema_scan(spark.read.schema(on_time.schema).parquet(path)))
 
 
 def lateness_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -232,8 +233,3 @@ def price_series_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     checked = validate.priced_ticks(checked_feed(spark, tables_dir, distinct=False))
     return checked.select("symbol", "ts_text", "price").distinct()
 
-
-def log_late(df: DataFrame) -> None:
-    obs = getattr(df, "late_tick_observation", None)
-    if obs is not None:
-        log.info("ticks dropped as late: %s", obs.get.get("late_ticks"))

@@ -122,7 +122,13 @@ TICK_SCHEMA = T.StructType(
         T.StructField("late", T.BooleanType()),
     ]
 )
-MAX_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("max_arrival", T.TimestampType())])
+MAX_SCHEMA = T.StructType(
+    [
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("max_arrival", T.TimestampType()),
+        T.StructField("late_ticks", T.LongType()),
+    ]
+)
 
 
 class PositionalLanding:
@@ -168,12 +174,17 @@ class PositionalLanding:
 
         def write(staging: str) -> None:
             out.write.parquet(f"{staging}/ticks")
-            ticks.agg(F.max("arrival_time").alias("m")).select(
-                bid, F.greatest(F.col("m"), carried).alias("max_arrival")
+            landed = spark.read.schema(TICK_SCHEMA).parquet(f"{staging}/ticks")
+            landed.agg(F.max("arrival_time").alias("m"), F.count_if("late").alias("late_ticks")).select(
+                bid, F.greatest(F.col("m"), carried).alias("max_arrival"), "late_ticks"
             ).write.parquet(f"{staging}/max")
 
         commit(spark, self.root, batch_id, write)
 
+    def batch_stats(self, spark: SparkSession) -> DataFrame:
+        """Per landed batch: the latest arrival so far, and the ticks dropped as late."""
+        return spark.read.schema(MAX_SCHEMA).parquet(f"{self.root}/batches/*/max")
+
     def ticks_stream(self, spark: SparkSession) -> DataFrame:
         from tickwise.streaming.ticks import ANY_AGE
 

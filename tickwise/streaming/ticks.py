@@ -71,6 +71,7 @@ MAX_SCHEMA = T.StructType(
         T.StructField("max_event_time", T.TimestampType()),
         T.StructField("late_ticks", T.LongType()),
         T.StructField("rejected", T.LongType()),
+        T.StructField("late_pairs", T.LongType()),
     ]
 )
 
@@ -128,10 +129,17 @@ def distinct_stream(raw: DataFrame) -> DataFrame:
 class TickLanding:
     """Lands validated, stamped ticks of each micro-batch under ``root``."""
 
-    def __init__(self, root: str, delay_seconds: int = lateness.WATERMARK_DELAY_SECONDS, window_seconds: int = 300):
+    def __init__(
+        self,
+        root: str,
+        delay_seconds: int = lateness.WATERMARK_DELAY_SECONDS,
+        window_seconds: int = 300,
+        slide_seconds: int = 60,
+    ):
         self.root = root.rstrip("/")
         self.delay = delay_seconds
         self.window = window_seconds
+        self.slide = slide_seconds
 
     @property
     def clean_glob(self) -> str:
@@ -188,22 +196,26 @@ class TickLanding:
         )
         clean.write.parquet(f"{staging}/clean")
         quarantine.write.parquet(f"{staging}/quarantine")
-        # One row per batch: the running maximum for the next batch, and how
-        # many ticks were late or rejected, read back from the staged files.
+        # One row per batch: the running maximum for the next batch, and how many ticks
+        # were late or rejected, read back from the staged files.  Sliding windows drop
+        # a tick from some windows only, so pairs of tick and window are counted too.
+        closed = lateness.closed_windows(F.col("event_time"), F.col("watermark"), self.window, self.slide)
         landed = spark.read.parquet(f"{staging}/clean").agg(
             F.max(F.when(F.col("reject_reason").isNull(), F.col("event_time"))).alias("m"),
             F.count_if(F.col("late")).alias("late_ticks"),
+            F.coalesce(F.sum(closed), F.lit(0)).alias("late_pairs"),
         ).first()
         rejected = spark.read.parquet(f"{staging}/quarantine").count()
         spark.createDataFrame(
-            [(batch_id, landed["m"], landed["late_ticks"], rejected)], MAX_SCHEMA
+            [(batch_id, landed["m"], landed["late_ticks"], rejected, landed["late_pairs"])], MAX_SCHEMA
         ).withColumn("max_event_time", F.greatest(F.col("max_event_time"), carried)).coalesce(1).write.parquet(
             f"{staging}/max"
         )
         log.info("batch %d: %d ticks late, %d messages rejected", batch_id, landed["late_ticks"], rejected)
 
     def batch_stats(self, spark: SparkSession) -> DataFrame:
-        """Per landed batch: running maximum event time, late ticks, rejected messages."""
+        """Per landed batch: running maximum event time, ticks dropped as late, rejected
+        messages, and pairs of tick and sliding window dropped as late."""
         return spark.read.schema(MAX_SCHEMA).parquet(f"{self.root}/batches/*/max")
 
     def clean(self, spark: SparkSession) -> DataFrame:
