@@ -1,11 +1,13 @@
 """Incremental trend advice: fold a new slice of the topic into stored results.
 
-The stored table holds every bar with its close and both averages.  A new
-slice arrives after everything stored, so wherever it has ticks for a window
-its last tick is that window's new close.  For each symbol the first window
-the slice touches is found; everything before it is kept as stored, and the
-averages are re-run from there on, starting from the stored averages of the
-bar just before it.  Only the touched tail of each symbol is recomputed.
+The stored tables hold every bar with its close and both averages, and the signals.  A new
+slice arrives after everything stored, so wherever it has ticks for a window its last tick
+is that window's new close.  For each symbol the first window the slice touches is found,
+and the averages are run again from there on, starting from those of the bar before it.
+
+Both tables are kept by date.  An update writes the dates on which a bar is new or may have
+changed, and they take the place of the old ones in a single step.  Other dates keep their
+files.
 """
 
 from __future__ import annotations
@@ -18,9 +20,15 @@ from tickwise.operators.bars import bars
 from tickwise.operators.ema import ema_scan
 from tickwise.plans.trend import signals
 from tickwise.session import configure, new_work_dir
+from tickwise.sinks.tables import EMA_DOCUMENT_SCHEMA, fs_path, written
 from tickwise.sources.feed import ARRIVAL_COLUMNS, read_messages
+from tickwise.streaming.commit import batch_dir, commit
 
+TREND_SCHEMA = (
+    "symbol string, window_start timestamp, window_end timestamp, close double, ema_38 double, ema_100 double, advice string"
+)
 TREND_COLUMNS = ["symbol", "window_start", "window_end", "close", "ema_38", "ema_100", "advice"]
+DATE = "date_format(window_start, 'yyyy-MM-dd')"
 
 
 def slice_bars(messages: DataFrame) -> DataFrame:
@@ -28,34 +36,65 @@ def slice_bars(messages: DataFrame) -> DataFrame:
     return bars(ticks, ARRIVAL_COLUMNS, counts=False)
 
 
-def first_run(messages: DataFrame, path: str) -> DataFrame:
-    """Compute and store the bar table of a first slice."""
-    ema_scan(slice_bars(messages)).select(*TREND_COLUMNS).write.parquet(path)
-    return messages.sparkSession.read.parquet(path)
-
-
-def fold(stored: DataFrame, messages: DataFrame, path: str) -> DataFrame:
-    """Fold a later slice into the stored bar table; writes and returns the new table."""
-    new_bars = slice_bars(messages).select("symbol", "window_start", "window_end", "close")
-    first = new_bars.groupBy("symbol").agg(F.min("window_start").alias("_first"))
-    old = stored.join(first, "symbol", "left")
-    keep = old.filter(F.col("_first").isNull() | (F.col("window_start") < F.col("_first")))
-    tail_old = (
-        old.filter(F.col("window_start") >= F.col("_first"))
-        .select("symbol", "window_start", "window_end", "close")
-        .join(new_bars.select("symbol", "window_start"), ["symbol", "window_start"], "left_anti")
-    )
-    tail = tail_old.unionByName(new_bars)
-    resume = (
-        keep.filter(F.col("_first").isNotNull())
-        .groupBy("symbol")
-        .agg(F.max_by(F.struct("ema_38", "ema_100"), "window_start").alias("_s"))
-        .select("symbol", F.col("_s.ema_38").alias("ema_38"), F.col("_s.ema_100").alias("ema_100"))
-    )
-    rescanned = ema_scan(tail, state=resume).select(*TREND_COLUMNS)
-    result = keep.select(*TREND_COLUMNS).unionByName(rescanned)
-    result.write.parquet(path)
-    return messages.sparkSession.read.parquet(path)
+class TrendTables:
+    """Bars with their averages, and the signals among them, by date under ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = configure(spark)
+        self.root = root.rstrip("/")
+
+    def dates(self) -> dict[str, int]:
+        """The update that last wrote each date."""
+        fs, pattern = fs_path(self.spark, f"{self.root}/batches/*/trends/date=*")
+        newest: dict[str, int] = {}
+        for path in (f.getPath() for f in fs.globStatus(pattern) or []):
+            date, update = path.getName().removeprefix("date="), int(path.getParent().getParent().getName())
+            newest[date] = max(update, newest.get(date, 0))
+        return newest
+
+    def _read(self, table: str, schema, dates: dict[str, int]) -> DataFrame:
+        paths = [f"{batch_dir(self.root, update)}/{table}/date={date}" for date, update in dates.items()]
+        if table == "signals":  # a date may have none
+            paths = [p for p in paths if (at := fs_path(self.spark, p))[0].exists(at[1])]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
+    def trends(self) -> DataFrame:
+        """Every bar with its averages and advice."""
+        return self._read("trends", TREND_SCHEMA, self.dates())
+
+    def signals(self) -> DataFrame:
+        """The stored signal table."""
+        return self._read("signals", EMA_DOCUMENT_SCHEMA, self.dates())
+
+    def fold(self, messages: DataFrame) -> None:
+        """Fold messages that arrived after all earlier ones into both tables."""
+        dates, stored = self.dates(), self.trends()
+        new_bars = slice_bars(messages).select("symbol", "window_start", "window_end", "close")
+        with written(new_bars, "new_bars") as new:
+            first = new.groupBy("symbol").agg(F.min("window_start").alias("_first"))
+            old = stored.join(first, "symbol")
+            later = old.filter(F.col("window_start") >= F.col("_first")).select(*new.columns)
+            tail = later.join(new, ["symbol", "window_start"], "left_anti").unionByName(new)
+            before = (
+                old.filter(F.col("window_start") < F.col("_first"))
+                .groupBy("symbol")
+                .agg(F.max_by(F.struct("ema_38", "ema_100"), "window_start").alias("_s"))
+                .select("symbol", "_s.ema_38", "_s.ema_100")
+            )
+            with written(ema_scan(tail, state=before).select(*TREND_COLUMNS), "new_trends") as changed:
+                touched = {r[0] for r in changed.selectExpr(DATE).distinct().collect()}
+                if not touched:
+                    return
+                same = self._read("trends", TREND_SCHEMA, {d: u for d, u in dates.items() if d in touched})
+                same = same.join(changed.select("symbol", "window_start"), ["symbol", "window_start"], "left_anti")
+                result = same.select(*TREND_COLUMNS).unionByName(changed)
+
+                def write(staging: str) -> None:
+                    result.withColumn("date", F.expr(DATE)).write.partitionBy("date").parquet(f"{staging}/trends")
+                    found = signals(self.spark.read.schema(f"{TREND_SCHEMA}, date string").parquet(f"{staging}/trends"))
+                    found.withColumn("date", F.substring("window_start", 1, 10)).write.partitionBy("date").parquet(f"{staging}/signals")
+
+                commit(self.spark, self.root, max(dates.values(), default=-1) + 1, write)
 
 
 def trend_advice_incremental(spark: SparkSession, tables_dir: str, cut=None, root: str | None = None) -> DataFrame:
@@ -70,7 +109,7 @@ def trend_advice_incremental(spark: SparkSession, tables_dir: str, cut=None, roo
         cut_col = F.timestamp_micros(F.lit(int(micros)))
     else:
         cut_col = F.lit(cut).cast("timestamp")
-    root = root or new_work_dir(spark, "trend_incremental")
-    stored = first_run(msgs.filter(F.col("timestamp") < cut_col), f"{root}/v1")
-    updated = fold(stored, msgs.filter(F.col("timestamp") >= cut_col), f"{root}/v2")
-    return signals(updated)
+    tables = TrendTables(spark, root or new_work_dir(spark, "trend_incremental"))
+    tables.fold(msgs.filter(F.col("timestamp") < cut_col))
+    tables.fold(msgs.filter(F.col("timestamp") >= cut_col))
+    return tables.signals()
