@@ -32,21 +32,22 @@ def bars(
     size: str = FIVE_MINUTES,
     slide: str | None = None,
     counts: bool = True,
+    also: Sequence[Column] = (),
 ) -> DataFrame:
     """Bars of ``ticks`` per ``key`` and window of ``time_col``.
 
     Windows are epoch-aligned, ``[start, start + size)``; with ``slide`` they
     overlap and a tick lands in every window that holds it.  ``order`` names the
-    arrival-order columns.  Returns key, window_start, window_end, open, close
-    and (with ``counts``) ticks.
+    arrival-order columns.  Returns key, window_start, window_end, open, close,
+    (with ``counts``) ticks, and the named aggregates in ``also``.
     """
     arrival = F.struct(*[F.col(c) for c in order])
     w = F.window(time_col, size, slide) if slide else F.window(time_col, size)
     aggs = [F.min_by("price", arrival).alias("open"), F.max_by("price", arrival).alias("close")]
     if counts:
         aggs.append(F.count(F.lit(1)).alias("ticks"))
-    grouped = ticks.filter(F.col("price").isNotNull()).groupBy(F.col(key), w.alias("w")).agg(*aggs)
+    grouped = ticks.filter(F.col("price").isNotNull()).groupBy(F.col(key), w.alias("w")).agg(*aggs, *also)
     cols = [key, F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "open", "close"]
     if counts:
         cols.append("ticks")
-    return grouped.select(*cols)
+    return grouped.select(*cols, *grouped.columns[2 + len(aggs) :])

@@ -14,6 +14,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickwise.session import checkpoint_root
+
 # Rows per block: large enough that the block table stays small, small enough
 # that one block fits comfortably in a task.
 BLOCK_ROWS = 1 << 20
@@ -25,6 +27,22 @@ def ordinal_block(c: str | Column, rows: int = BLOCK_ROWS) -> Column:
     return F.floor(col / F.lit(rows))
 
 
+def running_total(df: DataFrame, order: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over all rows strictly earlier in ``order``.
+
+    The rows are cut into ranges of the order and kept there.  One task adds up a row per
+    range; each range is then summed on its own, so no task holds all rows.
+    """
+    checkpoint_root(df.sparkSession)
+    ranges = df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()).checkpoint()
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranges.groupBy("_range").agg(F.sum(value).alias("_sum"))
+    starts = totals.select("_range", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_base"))
+    inside = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    total = F.col("_base") + F.coalesce(F.sum(value).over(inside), F.lit(0))
+    return ranges.join(F.broadcast(starts), "_range").withColumn(name, total).drop("_range", "_base")
+
+
 def dense_sequence(
     df: DataFrame,
     order: Sequence[str],
@@ -42,10 +60,12 @@ def dense_sequence(
     block_names = [f"_blk{i}" for i in range(len(blocks))]
     keyed = df.select("*", *[b.alias(n) for b, n in zip(blocks, block_names)])
     counts = keyed.groupBy(*group, *block_names).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*group).orderBy(*block_names).rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select(
-        *group, *block_names, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start")
-    )
+    if group:
+        before = Window.partitionBy(*group).orderBy(*block_names).rowsBetween(Window.unboundedPreceding, -1)
+        starts = counts.withColumn("_start", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    else:
+        starts = running_total(counts, block_names, "_n", "_start")
+    starts = starts.drop("_n")
     within = Window.partitionBy(*group, *block_names).orderBy(*order)
     out = keyed.join(starts, [*group, *block_names]).withColumn(
         name, (F.col("_start") + F.row_number().over(within)).cast("long")
