@@ -40,7 +40,9 @@ def json_fields(value: Column) -> Column:
     text = F.when(value.rlike(_BARE_NUMBER) & ~value.rlike(r":[ \t\r\n]*+\{"), quoted).otherwise(value)
     # Between brackets and before an empty object, a lone object is the first of two.
     found = F.from_json(F.when(closed, F.concat(F.lit("["), text, F.lit(",{}]"))), f"array<{FIELD_MAP}>", _STRICT)
-    return F.when(F.size(found) == 2, F.get(found, F.lit(0)))
+    # Naming the result once, inside the filter, decodes each body once.
+    alone = F.get(F.filter(F.array(found), lambda objects: F.size(objects) == 2), F.lit(0))
+    return F.get(alone, F.lit(0))
 
 
 def _last_entries(entries: Column) -> Column:

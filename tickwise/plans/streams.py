@@ -21,15 +21,15 @@ from tickwise.sinks import tables
 from tickwise.sinks.chart_store import ChartStore
 from tickwise.sinks.messages import LOG_PARTITIONS
 from tickwise.sources.advice import ADVICE_COLUMNS, advice_rows
+from tickwise.sources.feed import FEED_SCHEMA
 from tickwise.streaming.board import SignalBoard, keep_board
 from tickwise.streaming.commit import commit
+from tickwise.streaming.delivery import MessageLanding
 from tickwise.streaming.ticks import (
     FILES_PER_TRIGGER,
     TickLanding,
-    distinct_stream,
     kafka_stream,
     land_ticks,
-    message_stream,
     parquet_stream,
 )
 from tickwise.streaming.trend import (
@@ -72,10 +72,10 @@ class TickStreams:
     # -- stages ------------------------------------------------------------
 
     def messages(self) -> DataFrame:
-        """The topic as a stream, each message once."""
+        """The topic as a stream, copies included."""
         if isinstance(self.source, DataFrame):
             return self.source
-        return message_stream(self.spark, self.source, self.files_per_trigger)
+        return parquet_stream(self.spark, FEED_SCHEMA, self.source, self.files_per_trigger)
 
     def land(self) -> None:
         """Tick stage: validate, stamp and land the messages that have arrived."""
@@ -171,9 +171,9 @@ def _streams(spark: SparkSession, tables_dir: str, name: str, root: str | None)
 def message_stream_source(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """The tick topic consumed as a stream, each message once."""
     s = _streams(spark, tables_dir, "message_source", root)
-    msgs = s.messages().select("partition", "offset", "timestamp", "key", "value")
-    to_parquet(msgs, s.out("messages"), s.ckpt("messages")).awaitTermination()
-    return read_sink(spark, s.out("messages"))
+    landing = MessageLanding(s.out("messages"), lambda m: m.select("partition", "offset", "timestamp", "key", "value"))
+    _foreach(s.messages(), landing, s.ckpt("messages"))
+    return landing.rows(spark)
 
 
 def stream_tick_validate(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
@@ -277,12 +277,10 @@ def stream_advisory_feed_read(spark: SparkSession, tables_dir: str, root: str |
     """Follow the advice topic and keep typed advice rows."""
     configure_streaming(spark)
     root = root or new_work_dir(spark, "advisory_feed")
-    from tickwise.sources.feed import FEED_SCHEMA
-
     raw = parquet_stream(spark, FEED_SCHEMA, table_path(tables_dir, "advice_messages"))
-    rows = advice_rows(distinct_stream(raw)).select(*ADVICE_COLUMNS)
-    to_parquet(rows, f"{root}/advice", f"{root}/_checkpoints/advice").awaitTermination()
-    return read_sink(spark, f"{root}/advice")
+    landing = MessageLanding(f"{root}/advice", lambda m: advice_rows(m).select(*ADVICE_COLUMNS))
+    _foreach(raw, landing, f"{root}/_checkpoints/advice")
+    return landing.rows(spark)
 
 
 def _foreach(df: DataFrame, fn, checkpoint: str) -> None:

@@ -1,9 +1,9 @@
 """The tick stage of the streams: consume the topic, validate, stamp, land.
 
 The tick topic is read as a stream from its earliest offset.  Redelivered
-copies are dropped with streaming de-duplication on (partition, offset).  Its
-state never expires, so a partition may lag by any time without losing messages.  Each micro-batch is
-then decoded and checked, and every valid tick is stamped with the
+copies are dropped by the ranges of offsets that earlier batches have landed
+(``tickwise.streaming.delivery``), so a partition may lag by any time without
+losing messages.  Each micro-batch is decoded and checked, and every valid tick is stamped with the
 event-time watermark in force when it arrived: the largest event time among
 all earlier-arrived ticks, over all symbols, minus the delay.  That watermark
 spans symbols and changes inside a micro-batch, so it is computed in
@@ -12,7 +12,7 @@ carried from earlier batches.
 
 Each batch lands in its own folder, ``batches/<id>``, holding the clean ticks
 (valid or with an unreadable time), the quarantine (other rejects with their
-raw body) and the batch's running maximum.  The folder is written to a
+raw body), the ranges of offsets seen so far and the running maximum.  The folder is written to a
 staging place and renamed into position, so a batch is visible whole or not
 at all, and a replayed batch whose folder exists is skipped.
 """
@@ -28,9 +28,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickwise.operators import lateness, validate
 from tickwise.operators.bars import window_end
-from tickwise.sources.feed import FEED_SCHEMA, MESSAGE_ID
+from tickwise.sources.feed import MESSAGE_ID
 from tickwise.sinks.tables import exists, fs_path, written
 from tickwise.streaming.commit import commit, committed
+from tickwise.streaming.delivery import seen_before, unseen, write_seen
 
 log = logging.getLogger(__name__)
 
@@ -97,17 +98,11 @@ def parquet_stream(
     return reader.parquet(path)
 
 
-def message_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
-    """The topic as a stream of message rows from a folder (or file) of Parquet
-    message files, copies dropped.  Files are taken in arrival order."""
-    return distinct_stream(parquet_stream(spark, FEED_SCHEMA, path, files_per_trigger))
-
-
 def kafka_stream(
     spark: SparkSession, servers: str, topic: str, messages_per_trigger: int = MESSAGES_PER_TRIGGER
 ) -> DataFrame:
     """The live topic, from the earliest offsets (needs the Kafka connector)."""
-    raw = (
+    return (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", servers)
         .option("subscribe", topic)
@@ -118,12 +113,6 @@ def kafka_stream(
             F.col("key").cast("string"), F.col("value").cast("string"), "topic", "partition", "offset", "timestamp"
         )
     )
-    return distinct_stream(raw)
-
-
-def distinct_stream(raw: DataFrame) -> DataFrame:
-    """Each message once, however late its first or any further delivery is."""
-    return raw.dropDuplicates(MESSAGE_ID)
 
 
 class TickLanding:
@@ -171,8 +160,15 @@ class TickLanding:
         checked = validate.check(validate.normalize(batch)).select(
             *validate.CHECKED_COLUMNS, F.when(rejected, F.col("value")).alias("value")
         )
-        with written(checked, "checked_ticks") as ticks:
-            commit(spark, self.root, batch_id, lambda staging: self._land(ticks, batch_id, staging))
+        seen = seen_before(spark, self.root, batch_id)
+
+        def write(staging: str) -> None:
+            self._land(ticks, batch_id, staging)
+            landed = (spark.read.parquet(f"{staging}/{part}").select(*MESSAGE_ID) for part in ("clean", "quarantine"))
+            write_seen(seen, DataFrame.union(*landed), staging)
+
+        with written(unseen(checked, batch, seen), "checked_ticks") as ticks:
+            commit(spark, self.root, batch_id, write)
 
     def _land(self, checked: DataFrame, batch_id: int, staging: str) -> None:
         """Write a batch's clean ticks, its quarantine and its running maximum."""
