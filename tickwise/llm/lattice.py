@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tickwise.llm.common import configure_text, saved, smallest_member
 from tickwise.session import table_path
 
-TABLES, BLOCKS, SCALE = 8, 2, 0.5  # lattice points per table; scale of the projected unit vectors
+TABLES, BLOCKS, SCALE = 12, 2, 0.65  # lattice points per table; scale of the projected unit vectors
 BLOCK_ROWS = 1024  # members of a cell that are compared with one another at a time
 PAIRS = 1 << 15  # linked pairs whose cells are looked up at a time
 CELL = ["label", "code", "low", "high"]
