@@ -91,34 +91,40 @@ def _spanning(linked: np.ndarray) -> list[tuple[int, int]]:
     return links
 
 
-def _compare(cell: pd.DataFrame, cosine: float) -> pd.DataFrame | None:
-    """Links between the rows of one cell that meet in no smaller cell code."""
-    if len(cell) < 2 or len({len(v) for v in cell["embedding"]}) > 1:
-        return None
-    unit, block, code = _unit(cell["embedding"]), cell["block"].to_numpy(), cell["code"].iloc[0]
+def _links(unit: np.ndarray, codes: np.ndarray, code: int, block: np.ndarray, crossing: bool, cosine: float) -> np.ndarray:
+    """The symmetric matrix of links between the rows of one cell that meet in no smaller cell code.
+
+    With ``crossing``, only rows of different blocks are compared."""
     close = np.triu(unit @ unit.T >= cosine, 1)
-    if cell["low"].iloc[0] != cell["high"].iloc[0]:
+    if crossing:
         close &= block[:, None] != block
+    linked = np.zeros(close.shape, bool)
     a, b = np.nonzero(close)
-    if not len(a):
-        return None
-    codes = np.array(cell["codes"].tolist()).reshape(len(cell), TABLES, -1)
-    linked = np.zeros((len(cell), len(cell)), bool)
     for at in range(0, len(a), PAIRS):
         x, y = a[at : at + PAIRS], b[at : at + PAIRS]
         shared = (codes[x][..., None] == codes[y][:, :, None, :]).any(3)
         first = np.where(shared, codes[x], np.iinfo(np.int64).max).min((1, 2)) == code
         linked[x[first], y[first]] = True
-    linked |= linked.T
-    nodes, links = cell["node"].to_numpy(), _spanning(linked)
-    counts = linked @ cell["copies"].to_numpy()
-    return pd.DataFrame(
-        {
-            "a": [*nodes, *(nodes[i] for i, _ in links)],
-            "b": pd.array([None] * len(nodes) + [nodes[j] for _, j in links], "Int64"),
-            "links": [*counts, *[0] * len(links)],
-        }
-    )
+    return linked | linked.T
+
+
+def _compare(cells: pd.DataFrame, cosine: float) -> pd.DataFrame:
+    """Links within each of several whole cells, which follow one another."""
+    starts = np.flatnonzero((cells[CELL] != cells[CELL].shift()).any(axis=1))
+    node, copies, code, block = (cells[c].to_numpy() for c in ("node", "copies", "code", "block"))
+    crossing = (cells["low"] != cells["high"]).to_numpy()
+    codes = np.array(cells["codes"].tolist()).reshape(len(cells), TABLES, -1)
+    vectors, found = cells["embedding"].tolist(), [np.empty((0, 3), np.int64)]
+    for at, end in zip(starts, [*starts[1:], len(cells)]):
+        if end - at < 2 or len({len(v) for v in vectors[at:end]}) > 1:
+            continue
+        linked = _links(_unit(vectors[at:end]), codes[at:end], code[at], block[at:end], crossing[at], cosine)
+        if linked.any():
+            own, counts = node[at:end], linked @ copies[at:end]
+            found.append(np.column_stack([own, np.full(len(own), -1), counts])[counts > 0])
+            found.append(np.array([(own[i], own[j], 0) for i, j in _spanning(linked)]))
+    a, b, links = np.concatenate(found).T
+    return pd.DataFrame({"a": a, "b": pd.arrays.IntegerArray(b.copy(), b < 0), "links": links})
 
 
 def vector_links(vectors: DataFrame, cosine: float) -> DataFrame:
@@ -135,10 +141,11 @@ def vector_links(vectors: DataFrame, cosine: float) -> DataFrame:
         for batch in batches:
             rest = pd.concat([rest, batch], ignore_index=True)
             open_ = (rest[CELL] == rest[CELL].iloc[-1]).all(axis=1)
-            yield from (out for _, c in rest[~open_].groupby(CELL, sort=False) if (out := _compare(c, cosine)) is not None)
+            if not open_.all():
+                yield _compare(rest[~open_], cosine)
             rest = rest[open_]
-        if len(rest) and (out := _compare(rest, cosine)) is not None:
-            yield out
+        if len(rest):
+            yield _compare(rest, cosine)
 
     coded = saved(vectors.withColumn("codes", _codes(F.col("embedding"))), "vectors")
     cells = coded.select("node", "label", F.explode(F.array_distinct("codes")).alias("code"))
